@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from acqlens import catalog
 from acqlens.config import DEFAULT_CONFIG, ReportConfig
-from acqlens.operators import cleaning, economics, model
+from acqlens.operators import cleaning, economics, model, quality
 
 
 def _clean(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -153,3 +153,78 @@ def weekly_network_profit(spark: SparkSession, folder: str) -> DataFrame:
     from datetime import date
     cfg = DEFAULT_CONFIG.replace(window_start=date(2024, 1, 1), window_end=date(2024, 6, 30))
     return economics.weekly_segment_profit(base_for(spark, folder, cfg), cfg)
+
+
+# -- quality checks ----------------------------------------------------------
+
+def dq_distinct_apps(spark: SparkSession, folder: str) -> DataFrame:
+    """App ids present in the raw installs, ascending."""
+    return quality.distinct_values(catalog.installs_raw(spark, folder), "client")
+
+
+def dq_install_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last raw install day."""
+    return quality.value_range(catalog.installs_raw(spark, folder), "install_event_date")
+
+
+def dq_revenue_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last raw revenue day."""
+    return quality.value_range(catalog.revenue_raw(spark, folder), "event_date")
+
+
+def dq_duplicate_installs(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus raw install rows."""
+    return quality.surplus_rows(catalog.installs_raw(spark, folder), "user_install_id")
+
+
+def dq_duplicate_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus raw revenue rows."""
+    return quality.surplus_rows(catalog.revenue_raw(spark, folder), "id")
+
+
+def dq_missing_install_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue without an install id, overall and in the window."""
+    return quality.missing_install_id(catalog.revenue_raw(spark, folder), DEFAULT_CONFIG)
+
+
+def dq_orphan_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue pointing at install ids that exist nowhere."""
+    return quality.orphan_revenue(catalog.revenue_raw(spark, folder),
+                                  catalog.installs_raw(spark, folder))
+
+
+def dq_negative_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds and other negative amounts."""
+    return quality.negative_revenue(catalog.revenue_raw(spark, folder))
+
+
+def dq_zero_event_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Events reporting a count of zero."""
+    return quality.zero_event_count(catalog.revenue_raw(spark, folder))
+
+
+def install_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest install day and time per raw install id."""
+    return quality.install_first_seen(catalog.installs_raw(spark, folder))
+
+
+def dq_revenue_before_install(spark: SparkSession, folder: str) -> DataFrame:
+    """Events earlier than their install, by time and by day."""
+    return quality.revenue_before_install(catalog.revenue_raw(spark, folder),
+                                          catalog.installs_raw(spark, folder))
+
+
+def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw-data check in one table."""
+    return quality.quality_audit(catalog.installs_raw(spark, folder),
+                                 catalog.revenue_raw(spark, folder), DEFAULT_CONFIG)
+
+
+def install_conflict_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Install ids delivered more than once and the fields that disagree."""
+    return quality.install_conflicts(catalog.installs_raw(spark, folder))
+
+
+def install_feed_quality_by_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw install feed quality per ad network."""
+    return quality.feed_quality_by_network(catalog.installs_raw(spark, folder))
