@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from acqlens import catalog
 from acqlens.config import DEFAULT_CONFIG, ReportConfig
-from acqlens.operators import cleaning, economics, model, quality
+from acqlens.operators import cleaning, cohorts, economics, model, multi_config, quality
+from acqlens.plans import sql_reports
 
 
 def _clean(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -228,3 +229,73 @@ def install_conflict_report(spark: SparkSession, folder: str) -> DataFrame:
 def install_feed_quality_by_network(spark: SparkSession, folder: str) -> DataFrame:
     """Raw install feed quality per ad network."""
     return quality.feed_quality_by_network(catalog.installs_raw(spark, folder))
+
+
+# -- cohorts, calendars and many settings --------------------------------------
+
+def monthly_app_economics(spark: SparkSession, folder: str) -> DataFrame:
+    """Economics per app and install month, each month its own window."""
+    installs, revenue = _clean(spark, folder)
+    return cohorts.monthly_app_economics(installs, revenue, DEFAULT_CONFIG.bid_col(),
+                                         DEFAULT_CONFIG.rate_col())
+
+
+def cohort_revenue_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative revenue per install by days since install, per month cohort."""
+    installs, revenue = _clean(spark, folder)
+    return cohorts.cohort_revenue_curve(installs, revenue, DEFAULT_CONFIG.app_id)
+
+
+def network_payback_day(spark: SparkSession, folder: str) -> DataFrame:
+    """First day since install on which each network's cohort pays back."""
+    installs, revenue = _clean(spark, folder)
+    return cohorts.network_payback_day(installs, revenue, DEFAULT_CONFIG)
+
+
+def window_revenue_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort revenue before, inside and after the window, per network."""
+    installs, revenue = _clean(spark, folder)
+    return cohorts.window_revenue_leakage(installs, revenue, DEFAULT_CONFIG)
+
+
+def daily_revenue_by_event_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per app and calendar event day."""
+    installs, revenue = _clean(spark, folder)
+    return cohorts.revenue_by_event_day(installs, revenue)
+
+
+def top_revenue_installs(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty installs with the most lifetime revenue."""
+    installs, revenue = _clean(spark, folder)
+    return cohorts.top_revenue_installs(installs, revenue, 20)
+
+
+def multi_config_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline economics for every stored report setting."""
+    installs, revenue = _clean(spark, folder)
+    return multi_config.headlines(installs, revenue, catalog.report_configs(spark, folder))
+
+
+def multi_config_network_economics(spark: SparkSession, folder: str) -> DataFrame:
+    """Network economics for every stored report setting."""
+    installs, revenue = _clean(spark, folder)
+    return multi_config.network_reports(installs, revenue,
+                                        catalog.report_configs(spark, folder))
+
+
+def stored_config(spark: SparkSession, folder: str, config_id: int) -> ReportConfig:
+    """One stored report setting as a ReportConfig (one small row)."""
+    row = (catalog.report_configs(spark, folder)
+           .where(F.col("config_id") == F.lit(config_id)).limit(1).collect())
+    if not row:
+        raise KeyError(f"no report setting {config_id}")
+    r = row[0]
+    return ReportConfig(app_id=r.app_id, window_start=r.window_start,
+                        window_end=r.window_end, bid=r.bid, cashout_rate=r.cashout_rate)
+
+
+def sql_network_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The network report as SQL text with setting 1 bound as parameters."""
+    cfg = stored_config(spark, folder, 1)
+    return sql_reports.network_report(spark, catalog.installs_raw(spark, folder),
+                                      catalog.revenue_raw(spark, folder), cfg)
