@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqlens import catalog
+from acqlens.catalog import INSTALL_CSV_COLUMNS, REVENUE_CSV_COLUMNS
 from acqlens.config import DEFAULT_CONFIG, ReportConfig
-from acqlens.operators import cleaning, cohorts, economics, model, multi_config, quality
+from acqlens.operators import (cleaning, cohorts, delivery, economics, model, multi_config,
+                               quality, storage)
 from acqlens.plans import sql_reports
+from acqlens.session import fresh_folder
+from acqlens.sources import csv
 
 
 def _clean(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -299,3 +303,81 @@ def sql_network_report(spark: SparkSession, folder: str) -> DataFrame:
     cfg = stored_config(spark, folder, 1)
     return sql_reports.network_report(spark, catalog.installs_raw(spark, folder),
                                       catalog.revenue_raw(spark, folder), cfg)
+
+
+# -- delivered lines -------------------------------------------------------------
+
+def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines per days between delivery and event day, per source."""
+    installs = delivery.lateness(catalog.install_files(spark, folder), "installs",
+                                 "install_event_date")
+    revenue = delivery.lateness(catalog.revenue_files(spark, folder), "revenue", "event_date")
+    return installs.unionByName(revenue)
+
+
+def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys delivered on more than one line and whether the copies agree."""
+    installs = delivery.redeliveries(catalog.install_files(spark, folder), "installs",
+                                     "user_install_id", INSTALL_CSV_COLUMNS)
+    revenue = delivery.redeliveries(catalog.revenue_files(spark, folder), "revenue", "id",
+                                    REVENUE_CSV_COLUMNS)
+    return installs.unionByName(revenue)
+
+
+def normalize_event_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed event day and time of every delivered revenue line."""
+    return delivery.normalize_dates(catalog.revenue_files(spark, folder), "event_date",
+                                    "event_timestamp", "event_day", "event_ts")
+
+
+# -- stored tables ---------------------------------------------------------------
+
+def build_analysis_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Store clean installs, clean revenue and the analysis base under a
+    fresh folder and return the stored base (its row count is observed on
+    the write)."""
+    out = fresh_folder(spark, "model")
+    base, _ = stored_model(spark, folder, out, DEFAULT_CONFIG)
+    return base
+
+
+def stored_model(spark: SparkSession, folder: str, out: str,
+                 cfg: ReportConfig) -> tuple[DataFrame, int]:
+    """Write clean tables and the base under ``out``; (stored base, rows)."""
+    installs, revenue = _clean(spark, folder)
+    clean_installs, _ = storage.materialize(installs, f"{out}/installs_clean")
+    clean_revenue, _ = storage.materialize(revenue, f"{out}/revenue_clean")
+    return storage.materialize(model.analysis_base(clean_installs, clean_revenue, cfg),
+                               f"{out}/analysis_base", "analysis_base")
+
+
+def partitioned_clean_installs(spark: SparkSession, folder: str) -> DataFrame:
+    """Store clean installs by install day, then read April back by its
+    partitions alone."""
+    path = fresh_folder(spark, "installs-by-day")
+    installs = dedupe_installs(spark, folder)
+    storage.store_by_day(installs, path, "install_event_date")
+    return storage.read_days(spark, path, "install_event_date", installs.schema,
+                             DEFAULT_CONFIG.window_start, DEFAULT_CONFIG.window_end)
+
+
+JOIN_LAYOUT_BUCKETS = 16
+
+
+def join_key_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both raw tables bucketed and sorted by install id; return the
+    stored revenue table."""
+    root = fresh_folder(spark, "join-layout")
+    suffix = root.rsplit("-", 1)[-1]
+    storage.store_bucketed(catalog.installs_raw(spark, folder), f"installs_by_install_{suffix}",
+                           f"{root}/installs", "user_install_id", JOIN_LAYOUT_BUCKETS)
+    return storage.store_bucketed(catalog.revenue_raw(spark, folder),
+                                  f"revenue_by_install_{suffix}", f"{root}/revenue",
+                                  "user_install_id", JOIN_LAYOUT_BUCKETS)
+
+
+def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the analysis base as CSV with a header; return it read back."""
+    path = fresh_folder(spark, "dashboard")
+    storage.export_csv(base_for(spark, folder), path)
+    return csv.read_csv_text(spark, path, empty_as_null=False)
