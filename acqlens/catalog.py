@@ -39,6 +39,11 @@ CLEAN_INSTALL_COLUMNS = ["user_install_id", "client", "geo_country_code",
 CLEAN_REVENUE_COLUMNS = ["id", "user_install_id", "money_value_usd",
                          "event_count", "event_date"]
 
+CLEAN_INSTALL_SCHEMA = StructType([f for f in INSTALLS_SCHEMA.fields
+                                   if f.name in CLEAN_INSTALL_COLUMNS])
+CLEAN_REVENUE_SCHEMA = StructType([f for f in REVENUE_SCHEMA.fields
+                                   if f.name in CLEAN_REVENUE_COLUMNS])
+
 # Delivered CSV layouts: the data columns of each file kind, all text.
 INSTALL_CSV_COLUMNS = ["user_install_id", "client", "geo_country_code",
                        "client_version", "network_id", "install_event_date",

@@ -13,9 +13,9 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from acqlens.operators.cleaning import keep_preferred
-from acqlens.session import shared_root
 
 BUCKET = "_bucket"
 
@@ -67,41 +67,77 @@ def export_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists at ``path``: a listing, no Spark job."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.schema(StructType([StructField("_probe", IntegerType())])).parquet(path)
         return True
     except Exception:
         return False
 
 
+def keyed_table_schema(schema: StructType, columns: Sequence[str]) -> StructType:
+    fields = {f.name: f for f in schema.fields}
+    return StructType([fields[c] for c in columns] + [StructField(BUCKET, IntegerType())])
+
+
+def create_keyed_table(spark: SparkSession, path: str, schema: StructType,
+                       columns: Sequence[str]) -> None:
+    """Create an empty keyed table at ``path`` unless one is there."""
+    if not table_exists(spark, path):
+        (spark.createDataFrame([], keyed_table_schema(schema, columns))
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+
+
 def merge_preferred(spark: SparkSession, path: str, updates: DataFrame, key: str,
                     prefer_present: str, tie_breakers: Sequence[str],
                     columns: Sequence[str], buckets: int = 64) -> None:
-    """Upsert ``updates`` into the keyed table at ``path``.
-
-    The table is split into hash buckets of ``key``; only the buckets the
-    updates touch are read, merged and rewritten (dynamic partition
-    overwrite).  The kept row per key is the preferred one of the stored row
-    and the new rows, a minimum under a total order, so merging is
-    idempotent and independent of the order and grouping of updates."""
+    """Upsert ``updates`` into the keyed table at ``path`` (created when
+    absent).
+
+    The table is split into hash buckets of ``key``.  Stored rows are read
+    only from the buckets the updates touch: a broadcast semi join on the
+    bucket column, which Spark turns into dynamic partition pruning.  The
+    merged buckets are rewritten with a dynamic partition overwrite, so one
+    job reads, merges and replaces them.  The kept row per key is the
+    preferred one of the stored row and the new rows, a minimum under a
+    total order, so merging is idempotent and independent of the order and
+    grouping of updates."""
+    schema = keyed_table_schema(updates.schema, columns)
+    create_keyed_table(spark, path, updates.schema, columns)
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     new = updates.select(*columns).withColumn(BUCKET, bucket)
-    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    if _table_exists(spark, path):
-        current = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-                   .select(*columns, BUCKET))
-        rows = current.unionByName(new)
-    else:
-        rows = new
-    merged = keep_preferred(rows, key, prefer_present, tie_breakers, [*columns, BUCKET])
-    shared_root(spark)
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    touched = F.broadcast(new.select(BUCKET).distinct())
+    current = (spark.read.schema(schema).parquet(path)
+               .join(touched, BUCKET, "left_semi").select(*columns, BUCKET))
+    merged = keep_preferred(current.unionByName(new), key, prefer_present, tie_breakers,
+                            [*columns, BUCKET])
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
 
 
 def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
+
+
+def replace_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
+                   buckets: int = 16) -> None:
+    """Upsert rows that carry complete values for their key (running totals
+    from a streaming state, for instance): each key's stored row is replaced
+    by its update.  NULL is a key value like any other.  Only touched hash
+    buckets are rewritten; replacing is idempotent."""
+    columns = [c for c in updates.columns]
+    create_keyed_table(spark, path, updates.schema, columns)
+    schema = keyed_table_schema(updates.schema, columns)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    new = updates.withColumn(BUCKET, bucket)
+    touched = F.broadcast(new.select(BUCKET).distinct())
+    current = (spark.read.schema(schema).parquet(path)
+               .join(touched, BUCKET, "left_semi").select(*columns, BUCKET))
+    cond = None
+    for k in keys:
+        c = current[k].eqNullSafe(new[k])
+        cond = c if cond is None else cond & c
+    kept = current.join(new.select(*keys), cond, "left_anti")
+    (kept.unionByName(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))

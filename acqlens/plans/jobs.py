@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from acqlens import catalog
 from acqlens.catalog import INSTALL_CSV_COLUMNS, REVENUE_CSV_COLUMNS
 from acqlens.config import DEFAULT_CONFIG, ReportConfig
-from acqlens.operators import (cleaning, cohorts, delivery, economics, model, multi_config,
-                               quality, storage)
-from acqlens.plans import sql_reports
+from acqlens.operators import (approx, cleaning, cohorts, delivery, economics, learning,
+                               model, multi_config, quality, storage)
+from acqlens.plans import incremental, sql_reports
 from acqlens.session import fresh_folder
 from acqlens.sources import csv
+from acqlens.sources.ingest import INSTALL_LAYOUT, REVENUE_LAYOUT
 
 
 def _clean(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -381,3 +382,84 @@ def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "dashboard")
     storage.export_csv(base_for(spark, folder), path)
     return csv.read_csv_text(spark, path, empty_as_null=False)
+
+
+# -- per-day upserts -------------------------------------------------------------
+
+def install_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge delivered install lines into clean installs one delivery day at
+    a time; return the maintained table."""
+    table = fresh_folder(spark, "installs-merged")
+    incremental.upsert_by_day(spark, catalog.install_files(spark, folder), INSTALL_LAYOUT,
+                              table, incremental.merge_installs, f"{table}-by-day")
+    return storage.read_keyed(spark, table, catalog.CLEAN_INSTALL_COLUMNS)
+
+
+def revenue_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge delivered revenue lines into clean revenue one delivery day at
+    a time; return the maintained table."""
+    table = fresh_folder(spark, "revenue-merged")
+    incremental.upsert_by_day(spark, catalog.revenue_files(spark, folder), REVENUE_LAYOUT,
+                              table, incremental.merge_revenue, f"{table}-by-day")
+    return storage.read_keyed(spark, table, catalog.CLEAN_REVENUE_COLUMNS)
+
+
+def incremental_analysis_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the April base current day by day from delivered lines."""
+    root = fresh_folder(spark, "incremental")
+    return incremental.incremental_base(spark, catalog.install_files(spark, folder),
+                                        catalog.revenue_files(spark, folder), root,
+                                        DEFAULT_CONFIG)
+
+
+# -- approximate, sampled and learned ------------------------------------------------
+
+def approx_duplicate_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus revenue rows estimated with a distinct-count sketch."""
+    return approx.approx_surplus_rows(catalog.revenue_raw(spark, folder), "id")
+
+
+def approx_paying_installs_by_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct paying installs per network over all time."""
+    installs, revenue = _clean(spark, folder)
+    return approx.approx_paying_installs(installs, revenue)
+
+
+def approx_revenue_quantiles_by_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate revenue percentiles per network in the April cohort."""
+    return approx.revenue_quantiles(base_for(spark, folder))
+
+
+def heavy_hitter_installs(spark: SparkSession, folder: str) -> DataFrame:
+    """Install ids owning at least 1% of all revenue rows."""
+    return approx.heavy_hitters(catalog.revenue_raw(spark, folder), 0.01)
+
+
+def sampled_headline_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """April headline revenue and profit estimated from a 20% install sample."""
+    return approx.sampled_headline(base_for(spark, folder), DEFAULT_CONFIG)
+
+
+def payer_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that an April install pays, learned on January to March."""
+    from datetime import date
+    installs, revenue = _clean(spark, folder)
+    training = learning.payer_training_rows(installs, revenue, DEFAULT_CONFIG.app_id,
+                                            date(2024, 1, 1), date(2024, 3, 31))
+    path = fresh_folder(spark, "payer-model")
+    learning.fit_payer_model(training, path)
+    return learning.score_payers(path, model.analysis_base(installs, revenue, DEFAULT_CONFIG))
+
+
+def ltv_forecast_by_network(spark: SparkSession, folder: str) -> DataFrame:
+    """90-day revenue per install of the June cohort per network, forecast
+    from its first 7 days by a model learned on January to March installs."""
+    from datetime import date
+    installs, revenue = _clean(spark, folder)
+    rows = learning.ltv_training_rows(installs, revenue, DEFAULT_CONFIG.app_id)
+    return learning.forecast_ltv(rows, date(2024, 3, 31), date(2024, 6, 1), date(2024, 6, 30))
+
+
+def kmeans_network_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks clustered by ARPI, pay rate and install volume."""
+    return learning.network_clusters(base_for(spark, folder), DEFAULT_CONFIG)
