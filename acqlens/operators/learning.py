@@ -23,14 +23,23 @@ CATEGORICAL = ["geo_country_code", "client_version", "network_id", "weekday"]
 NULL_LEVEL = "<null>"
 
 
+EMPTY_LEVEL = "<empty>"
+
+
+def _level(col):
+    """A category as text; NULL and the empty string become levels of their
+    own, since ML attributes cannot carry an empty name."""
+    text = col.cast("string")
+    return (F.when(text.isNull(), F.lit(NULL_LEVEL))
+            .when(text == "", F.lit(EMPTY_LEVEL)).otherwise(text))
+
+
 def install_features(df: DataFrame) -> DataFrame:
     """Text features with NULL as its own level, plus the install weekday."""
     return df.select(
         "*",
-        *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_LEVEL)).alias(f"_f_{c}")
-          for c in CATEGORICAL if c != "weekday"],
-        F.coalesce(F.dayofweek("install_event_date").cast("string"), F.lit(NULL_LEVEL))
-        .alias("_f_weekday"))
+        *[_level(F.col(c)).alias(f"_f_{c}") for c in CATEGORICAL if c != "weekday"],
+        _level(F.dayofweek("install_event_date")).alias("_f_weekday"))
 
 
 def _encoder_stages(names):
@@ -103,8 +112,7 @@ def forecast_ltv(rows: DataFrame, train_end, target_start, target_end) -> DataFr
     """Learn horizon revenue from early revenue and network on installs up to
     ``train_end`` (whose horizon has fully passed), then forecast per network
     the horizon revenue per install of the target cohort."""
-    feats = rows.withColumn("_f_network_id",
-                            F.coalesce(F.col("network_id").cast("string"), F.lit(NULL_LEVEL)))
+    feats = rows.withColumn("_f_network_id", _level(F.col("network_id")))
     stages = _encoder_stages(["network_id"]) + [
         VectorAssembler(inputCols=["early_revenue", "_o_network_id"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="horizon_revenue", regParam=0.01)]

@@ -116,12 +116,20 @@ def test_payer_model_beats_network_rates(spark, data_root):
 
 
 def test_sampled_headline_near_exact(spark, data_root):
+    """The sample totals stay within four standard errors of the exact ones;
+    the errors come from the whole base (a Bernoulli sample's own estimate
+    of its error runs low when it misses the few heaviest payers)."""
     folder = f"{data_root}/sf0.01"
     est = jobs.sampled_headline_estimate(spark, folder).collect()[0]
-    (n, gross), = duck_rows(f"SELECT count(*), sum(revenue) FROM ({R.BUILD_ANALYSIS_BASE})",
-                            folder)[0]
-    assert abs(est["est_installs"] - n) <= 0.1 * n
-    assert abs(est["est_gross_revenue"] - float(gross)) <= 5 * est["gross_revenue_std_error"]
+    f = est["sample_fraction"]
+    (n, gross, squares), = duck_rows(
+        f"SELECT count(*), sum(revenue), sum(revenue * revenue) FROM ({R.BUILD_ANALYSIS_BASE})",
+        folder)[0]
+    count_se = math.sqrt(n * (1 - f) / f)
+    gross_se = math.sqrt(float(squares) * (1 - f) / f)
+    assert abs(est["est_installs"] - n) <= 4 * count_se
+    assert abs(est["est_gross_revenue"] - float(gross)) <= 4 * gross_se
+    assert est["gross_revenue_std_error"] >= 0
 
 
 def test_ltv_forecast_and_clusters_cover_networks(spark, data_root):
