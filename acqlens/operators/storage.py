@@ -37,10 +37,16 @@ def store_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int)
     return df.sparkSession.table(table)
 
 
-def store_by_day(df: DataFrame, path: str, day: str) -> None:
+def store_by_day(df: DataFrame, path: str, day: str, files_per_day: int = 8) -> None:
     """Store ``df`` partitioned by ``day`` (NULL days in their own
-    partition), replacing earlier contents."""
-    df.repartition(day).write.mode("overwrite").partitionBy(day).parquet(path)
+    partition), replacing earlier contents.
+
+    Rows are shuffled on the day plus a hash of the whole row taken modulo
+    ``files_per_day``, so one busy day is written by several tasks instead of
+    one, while each day still gets at most ``files_per_day`` files."""
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day))
+    (df.repartition(F.col(day), spread)
+     .write.mode("overwrite").partitionBy(day).parquet(path))
 
 
 def read_days(spark: SparkSession, path: str, day: str, schema, start: date,
