@@ -181,3 +181,37 @@ def top_revenue_installs(clean_installs: DataFrame, clean_revenue: DataFrame,
     return ranked.select(F.col("rank").cast(IntegerType()).alias("rank"), "user_install_id",
                          "client", F.col("events").cast(LongType()).alias("events"),
                          F.col("revenue").cast(M.REVENUE_OUT).alias("revenue"))
+
+
+def first_payment_latency(clean_installs: DataFrame, clean_revenue: DataFrame,
+                          cfg: ReportConfig) -> DataFrame:
+    """Per network, how many cohort installs first paid on each day since
+    install, with the running count and running share of the network's
+    installs (percent, 1 place).
+
+    A payment is an event with an amount above 0, on any day; one before the
+    install counts as day 0.  Only days on which some install first paid
+    appear.  Revenue is reduced per (install, day) before the join, then to
+    one first-paid day per install, so a hot install is one row."""
+    cohort = model.install_cohort(clean_installs, cfg)
+    sizes = cohort.groupBy("network_id").agg(F.count(F.lit(1)).alias("installs"))
+    first_paid = (daily_install_revenue(clean_revenue).where(F.col("paid"))
+                  .groupBy("user_install_id").agg(F.min("event_date").alias("_first")))
+    latency = (cohort.where(F.col("user_install_id").isNotNull())
+               .select("user_install_id", "network_id", "install_event_date")
+               .join(first_paid, "user_install_id")
+               .withColumn("day_offset",
+                           days_since_install(F.col("_first"), F.col("install_event_date")))
+               .groupBy("network_id", "day_offset").agg(F.count(F.lit(1)).alias("payers")))
+    w = (Window.partitionBy("network_id").orderBy("day_offset")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    joined = latency.join(sizes, latency.network_id.eqNullSafe(sizes.network_id))
+    running = joined.select(latency.network_id, "day_offset", "payers", "installs") \
+        .withColumn("_cum", F.sum("payers").over(w))
+    return running.select(
+        "network_id",
+        F.col("day_offset").cast(IntegerType()).alias("days_to_first_payment"),
+        F.col("payers").cast(LongType()).alias("payers"),
+        F.col("_cum").cast(LongType()).alias("cumulative_payers"),
+        F.col("installs").cast(LongType()).alias("installs"),
+        M.percent(F.col("_cum"), F.col("installs"), 1).alias("cumulative_pay_rate"))

@@ -263,6 +263,12 @@ def window_revenue_leakage(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.window_revenue_leakage(installs, revenue, DEFAULT_CONFIG)
 
 
+def first_payment_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Installs first paying on each day since install, per network."""
+    installs, revenue = _clean(spark, folder)
+    return cohorts.first_payment_latency(installs, revenue, DEFAULT_CONFIG)
+
+
 def daily_revenue_by_event_day(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per app and calendar event day."""
     installs, revenue = _clean(spark, folder)

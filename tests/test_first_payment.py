@@ -1,0 +1,47 @@
+"""First-payment latency on a small hand-built cohort with odd rows."""
+
+import datetime as dt
+from decimal import Decimal
+
+from acqlens.catalog import CLEAN_INSTALL_SCHEMA, CLEAN_REVENUE_SCHEMA
+from acqlens.config import DEFAULT_CONFIG
+from acqlens.operators.cohorts import first_payment_latency
+from tests.helpers import assert_same_rows, spark_rows
+
+D = dt.date
+
+
+def test_latency_counts_each_payer_once_on_its_first_paid_day(spark):
+    installs = spark.createDataFrame([
+        ("a", 174, "US", "1", 1, D(2024, 4, 1)),   # pays on day 2 and again on day 5
+        ("b", 174, "US", "1", 1, D(2024, 4, 3)),   # paid before install: day 0
+        ("c", 174, "DE", "1", 1, D(2024, 4, 10)),  # refunds and zeros only: never pays
+        ("d", 174, None, "1", None, D(2024, 4, 20)),  # NULL network pays on day 0
+        ("e", 174, "FR", "1", 2, D(2024, 4, 30)),  # pays after the window: day 40
+        (None, 174, "US", "1", 2, D(2024, 4, 5)),  # NULL id: an install that never matches
+        ("f", 175, "US", "1", 1, D(2024, 4, 5)),   # other app
+        ("g", 174, "US", "1", 1, D(2024, 5, 1)),   # outside the window
+    ], CLEAN_INSTALL_SCHEMA)
+    hot = [(f"h{i}", "a", Decimal("0.10"), 1, D(2024, 4, 6)) for i in range(200)]
+    revenue = spark.createDataFrame([
+        ("r1", "a", Decimal("1.00"), 1, D(2024, 4, 3)),
+        ("r2", "a", Decimal("2.00"), 1, D(2024, 4, 6)),
+        ("r3", "b", Decimal("0.50"), 1, D(2024, 4, 1)),
+        ("r4", "c", Decimal("-1.00"), 1, D(2024, 4, 11)),
+        ("r5", "c", Decimal("0"), 0, D(2024, 4, 12)),
+        ("r6", "c", None, 1, D(2024, 4, 13)),
+        ("r7", "d", Decimal("3.00"), 1, D(2024, 4, 20)),
+        ("r8", "e", Decimal("4.00"), 1, D(2024, 6, 9)),
+        ("r9", None, Decimal("9.00"), 1, D(2024, 4, 5)),
+        ("r10", "f", Decimal("5.00"), 1, D(2024, 4, 6)),
+        ("r11", "a", Decimal("1.00"), 1, None),
+    ] + hot, CLEAN_REVENUE_SCHEMA)
+    got = first_payment_latency(installs, revenue, DEFAULT_CONFIG)
+    assert got.columns == ["network_id", "days_to_first_payment", "payers",
+                           "cumulative_payers", "installs", "cumulative_pay_rate"]
+    assert_same_rows(spark_rows(got), [
+        (1, 0, 1, 1, 3, Decimal("33.3")),
+        (1, 2, 1, 2, 3, Decimal("66.7")),
+        (None, 0, 1, 1, 1, Decimal("100.0")),
+        (2, 40, 1, 1, 2, Decimal("50.0")),
+    ])
