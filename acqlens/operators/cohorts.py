@@ -215,3 +215,36 @@ def first_payment_latency(clean_installs: DataFrame, clean_revenue: DataFrame,
         F.col("_cum").cast(LongType()).alias("cumulative_payers"),
         F.col("installs").cast(LongType()).alias("installs"),
         M.percent(F.col("_cum"), F.col("installs"), 1).alias("cumulative_pay_rate"))
+
+
+RETENTION_DAYS = (1, 7, 30)
+
+
+def weekly_activity_retention(clean_installs: DataFrame, clean_revenue: DataFrame,
+                              cfg: ReportConfig, days=RETENTION_DAYS) -> DataFrame:
+    """Per install week (Monday on or before the install day) and network:
+    installs, and how many of them had any revenue event (whatever its
+    amount) exactly ``k`` days after install, count and percent, for each
+    ``k`` in ``days``.
+
+    Events are first reduced to distinct (install, day) pairs and then to one
+    row of flags per install, so the join back to the cohort is one-to-one."""
+    cohort = model.install_cohort(clean_installs, cfg).select(
+        "user_install_id", "network_id", "install_event_date",
+        F.date_trunc("week", F.col("install_event_date")).cast("date").alias("week"))
+    offset = F.datediff(F.col("event_date"), F.col("install_event_date"))
+    flags = (daily_install_revenue(clean_revenue).select("user_install_id", "event_date")
+             .join(cohort.where(F.col("user_install_id").isNotNull())
+                   .select("user_install_id", "install_event_date"), "user_install_id")
+             .where(offset.isin(*days))
+             .groupBy("user_install_id")
+             .agg(*[F.bool_or(offset == k).alias(f"_d{k}") for k in days]))
+    per = (cohort.join(flags, "user_install_id", "left")
+           .groupBy("week", "network_id")
+           .agg(F.count(F.lit(1)).alias("_n"),
+                *[F.count_if(F.col(f"_d{k}")).alias(f"_a{k}") for k in days]))
+    n = F.col("_n")
+    return per.select(
+        "week", "network_id", n.cast(LongType()).alias("installs"),
+        *[F.col(f"_a{k}").cast(LongType()).alias(f"active_d{k}") for k in days],
+        *[M.percent(F.col(f"_a{k}"), n, 1).alias(f"d{k}_rate") for k in days])

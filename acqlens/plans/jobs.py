@@ -269,6 +269,15 @@ def first_payment_latency(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.first_payment_latency(installs, revenue, DEFAULT_CONFIG)
 
 
+def weekly_activity_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each network's weekly install cohort (first half of 2024)
+    active on days 1, 7 and 30 after install."""
+    from datetime import date
+    cfg = DEFAULT_CONFIG.replace(window_start=date(2024, 1, 1), window_end=date(2024, 6, 30))
+    installs, revenue = _clean(spark, folder)
+    return cohorts.weekly_activity_retention(installs, revenue, cfg)
+
+
 def daily_revenue_by_event_day(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per app and calendar event day."""
     installs, revenue = _clean(spark, folder)

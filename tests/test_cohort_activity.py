@@ -1,4 +1,4 @@
-"""First-payment latency on a small hand-built cohort with odd rows."""
+"""First-payment latency and activity retention on small hand-built cohorts."""
 
 import datetime as dt
 from decimal import Decimal
@@ -45,3 +45,28 @@ def test_latency_counts_each_payer_once_on_its_first_paid_day(spark):
         (None, 0, 1, 1, 1, Decimal("100.0")),
         (2, 40, 1, 1, 2, Decimal("50.0")),
     ])
+
+
+def test_retention_flags_exact_days_after_install(spark):
+    from acqlens.operators.cohorts import weekly_activity_retention
+    installs = spark.createDataFrame([
+        ("a", 174, "US", "1", 1, D(2024, 4, 1)),   # Monday; active on day 1 and day 7
+        ("b", 174, "US", "1", 1, D(2024, 4, 3)),   # active on day 30 with a zero amount
+        ("c", 174, "US", "1", 1, D(2024, 4, 7)),   # Sunday, same week; active day 2 only
+        ("d", 174, "US", "1", None, D(2024, 4, 8)),  # next week, NULL network, day 1
+        (None, 174, "US", "1", 1, D(2024, 4, 2)),  # NULL id counts as an install
+    ], CLEAN_INSTALL_SCHEMA)
+    revenue = spark.createDataFrame([
+        ("r1", "a", Decimal("1.00"), 1, D(2024, 4, 2)),
+        ("r2", "a", Decimal("1.00"), 1, D(2024, 4, 2)),
+        ("r3", "a", None, 1, D(2024, 4, 8)),
+        ("r4", "b", Decimal("0"), 0, D(2024, 5, 3)),
+        ("r5", "c", Decimal("2.00"), 1, D(2024, 4, 9)),
+        ("r6", "d", Decimal("-1.00"), 1, D(2024, 4, 9)),
+        ("r7", None, Decimal("5.00"), 1, D(2024, 4, 3)),
+    ], CLEAN_REVENUE_SCHEMA)
+    got = weekly_activity_retention(installs, revenue, DEFAULT_CONFIG)
+    assert_same_rows(spark_rows(got), [
+        (D(2024, 4, 1), 1, 4, 1, 1, 1, Decimal("25.0"), Decimal("25.0"), Decimal("25.0")),
+        (D(2024, 4, 8), None, 1, 1, 0, 0, Decimal("100.0"), Decimal("0.0"), Decimal("0.0")),
+    ])
