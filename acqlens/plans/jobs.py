@@ -154,6 +154,13 @@ def breakeven_bid_by_network(spark: SparkSession, folder: str) -> DataFrame:
     return economics.breakeven_bid(base_for(spark, folder), DEFAULT_CONFIG)
 
 
+def breakeven_bid_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest flat bid per install country that still breaks even; a NULL
+    country is its own row."""
+    return economics.breakeven_bid(base_for(spark, folder), DEFAULT_CONFIG,
+                                   "geo_country_code")
+
+
 def weekly_network_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Net profit per network and install week over the first half of 2024."""
     from datetime import date
