@@ -8,8 +8,9 @@ when nothing was summed.
 Every check is one aggregate.  ``quality_audit`` fuses them into three
 passes: one over each raw table and one left join of revenue to the
 per-install first-seen values, which serves both the orphan and the
-before-install checks.  Revenue is never joined row by row to a hot install:
-the join side is one row per install id.
+before-install checks.  That join compares each event with its install, so
+it meets raw revenue rows; the rows of a hot install are spread over several
+tasks by a salted join.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType
 from acqlens.config import DEFAULT_CONFIG, ReportConfig
 from acqlens.functions.money import rounded
 from acqlens.operators.model import in_window
+from acqlens.operators.skew import many_to_one_join
 
 USD = DecimalType(38, 2)
 
@@ -84,11 +86,14 @@ def install_first_seen(installs: DataFrame) -> DataFrame:
 
 def _revenue_vs_installs(revenue: DataFrame, installs: DataFrame) -> DataFrame:
     """Raw revenue with a non-NULL install id, each row with its install's
-    first-seen values; ``_known`` is false for orphans."""
+    first-seen values; ``_known`` is NULL for orphans.  The comparison is per
+    event, so raw rows meet the one-row-per-install side; an install with
+    millions of events is spread over many tasks (see
+    :mod:`acqlens.operators.skew`)."""
     seen = (install_first_seen(installs.where(F.col("user_install_id").isNotNull()))
             .withColumn("_known", F.lit(True)))
-    return (revenue.where(F.col("user_install_id").isNotNull())
-            .join(seen, "user_install_id", "left"))
+    return many_to_one_join(revenue.where(F.col("user_install_id").isNotNull()),
+                            seen, "user_install_id", "left")
 
 
 def orphan_revenue(revenue: DataFrame, installs: DataFrame) -> DataFrame:
