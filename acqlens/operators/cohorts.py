@@ -248,3 +248,32 @@ def weekly_activity_retention(clean_installs: DataFrame, clean_revenue: DataFram
         "week", "network_id", n.cast(LongType()).alias("installs"),
         *[F.col(f"_a{k}").cast(LongType()).alias(f"active_d{k}") for k in days],
         *[M.percent(F.col(f"_a{k}"), n, 1).alias(f"d{k}_rate") for k in days])
+
+
+ROAS_DAYS = (0, 7, 30)
+
+
+def network_roas_curve(clean_installs: DataFrame, clean_revenue: DataFrame,
+                       cfg: ReportConfig, days=ROAS_DAYS) -> DataFrame:
+    """Per network of the cohort: revenue earned within ``k`` days of install
+    (events before the install count as day 0, any calendar day) and gross
+    ROAS at day ``k`` against the cohort's acquisition cost, for each ``k``
+    in ``days``.  Revenue reaches the join as one row per install and day."""
+    cohort = model.install_cohort(clean_installs, cfg)
+    sizes = cohort.groupBy("network_id").agg(F.count(F.lit(1)).alias("installs"))
+    offset = days_since_install(F.col("event_date"), F.col("install_event_date"))
+    sums = (daily_install_revenue(clean_revenue)
+            .join(cohort.where(F.col("user_install_id").isNotNull())
+                  .select("user_install_id", "network_id", "install_event_date"),
+                  "user_install_id")
+            .groupBy("network_id")
+            .agg(*[F.sum(F.when(offset <= k, F.col("amount"))).alias(f"_r{k}") for k in days]))
+    joined = sizes.join(sums, sizes.network_id.eqNullSafe(sums.network_id), "left")
+    zero = F.lit(0).cast(M.REVENUE_OUT)
+    revenue = {k: F.coalesce(sums[f"_r{k}"], zero) for k in days}
+    cost = M.acquisition_cost(F.col("installs"), cfg.bid_col())
+    return joined.select(
+        sizes.network_id, F.col("installs").cast(LongType()).alias("installs"),
+        *[revenue[k].cast(M.REVENUE_OUT).alias(f"revenue_d{k}") for k in days],
+        *[M.rounded(F.try_divide(M.as_gross(revenue[k]), cost), 4).alias(f"roas_d{k}")
+          for k in days])

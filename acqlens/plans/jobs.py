@@ -285,6 +285,12 @@ def weekly_activity_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.weekly_activity_retention(installs, revenue, cfg)
 
 
+def network_roas_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-0, day-7 and day-30 revenue and gross ROAS per network."""
+    installs, revenue = _clean(spark, folder)
+    return cohorts.network_roas_curve(installs, revenue, DEFAULT_CONFIG)
+
+
 def daily_revenue_by_event_day(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per app and calendar event day."""
     installs, revenue = _clean(spark, folder)

@@ -1,4 +1,4 @@
-"""First-payment latency and activity retention on small hand-built cohorts."""
+"""First-payment latency, activity retention and ROAS curves on small hand-built cohorts."""
 
 import datetime as dt
 from decimal import Decimal
@@ -70,3 +70,29 @@ def test_retention_flags_exact_days_after_install(spark):
         (D(2024, 4, 1), 1, 4, 1, 1, 1, Decimal("25.0"), Decimal("25.0"), Decimal("25.0")),
         (D(2024, 4, 8), None, 1, 1, 0, 0, Decimal("100.0"), Decimal("0.0"), Decimal("0.0")),
     ])
+
+
+def test_roas_curve_counts_revenue_by_days_since_install(spark):
+    from acqlens.operators.cohorts import network_roas_curve
+    installs = spark.createDataFrame([
+        ("a", 174, "US", "1", 1, D(2024, 4, 1)),
+        ("b", 174, "US", "1", 1, D(2024, 4, 10)),
+        (None, 174, "US", "1", 1, D(2024, 4, 2)),  # NULL id: costs a bid, earns nothing
+        ("c", 174, "US", "1", 2, D(2024, 4, 30)),  # earns nothing at all
+    ], CLEAN_INSTALL_SCHEMA)
+    revenue = spark.createDataFrame([
+        ("r1", "a", Decimal("1.00"), 1, D(2024, 3, 30)),   # before install: day 0
+        ("r2", "a", Decimal("2.00"), 1, D(2024, 4, 8)),    # day 7
+        ("r3", "a", Decimal("4.00"), 1, D(2024, 5, 1)),    # day 30
+        ("r4", "a", Decimal("8.00"), 1, D(2024, 5, 2)),    # day 31: outside every horizon
+        ("r5", "b", Decimal("-0.50"), 1, D(2024, 4, 10)),  # refund on day 0
+        ("r6", "b", None, 1, D(2024, 4, 11)),
+        ("r7", "b", Decimal("1.00"), 1, None),              # no day: left out
+    ], CLEAN_REVENUE_SCHEMA)
+    got = network_roas_curve(installs, revenue, DEFAULT_CONFIG)
+    assert_same_rows(spark_rows(got), [
+        (1, 3, Decimal("0.5"), Decimal("2.5"), Decimal("6.5"),
+         Decimal("0.0833"), Decimal("0.4167"), Decimal("1.0833")),
+        (2, 1, Decimal("0"), Decimal("0"), Decimal("0"),
+         Decimal("0"), Decimal("0"), Decimal("0")),
+    ])
