@@ -48,21 +48,41 @@ def label_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     text all get the same answer.  Columns other than doc_id and text are not
     read; an empty table gives an empty result.
     """
-    text = whole_text()
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.regexp_replace(text, f"{WHITE_SPACE}+", "").alias("content"),
-        F.length(text).alias("length"),
-    ).withColumn("digest", F.sha2("content", 256))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    return (
+        rows.select("doc_id", *_identity())
+        .join(_groups(rows, salts), ["digest", "check"])
+        .select(
+            "doc_id",
+            "keep_id",
+            "group_size",
+            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+            F.col("digest").alias("text_sha256"),
+        )
+    )
+
+
+def _content() -> Column:
+    return F.regexp_replace(F.col("text"), f"{WHITE_SPACE}+", "")
+
+
+def _identity() -> list[Column]:
+    return [F.sha2(_content(), 256).alias("digest"), F.xxhash64(_content()).alias("check")]
+
+
+def _groups(rows: DataFrame, salts: int) -> DataFrame:
+    """One row per distinct text, with the id that stays and the number of copies."""
     salted = (
-        rows.withColumn("salt", F.pmod(F.xxhash64("doc_id", "length"), F.lit(salts)))
-        .groupBy("digest", "salt", "content")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.max(_preference(F.col("length"), F.col("doc_id"))).alias("best"),
+        rows.select(
+            F.sha2(_content(), 256).alias("digest"),
+            F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+            _content().alias("content"),
+            _preference(F.length("text"), F.col("doc_id")).alias("preference"),
         )
+        .groupBy("digest", "salt", "content")
+        .agg(F.count(F.lit(1)).alias("copies"), F.max("preference").alias("best"))
     )
-    groups = (
+    return (
         salted.groupBy("digest", "content")
         .agg(F.sum("copies").alias("group_size"), F.max("best").alias("best"))
         .select(
@@ -72,17 +92,26 @@ def label_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
             _preferred_id(F.col("best")).alias("keep_id"),
         )
     )
-    return (
-        rows.select("doc_id", "digest", F.xxhash64("content").alias("check"))
-        .join(groups, ["digest", "check"])
-        .select(
-            "doc_id",
-            "keep_id",
-            "group_size",
-            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-            F.col("digest").alias("text_sha256"),
-        )
+
+
+def keep_first_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
+    """The documents that `label_copies` keeps, with all their columns.
+
+    Of rows that repeat an id and its text, one stays.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    winners = _groups(rows, salts).select("digest", "check", "keep_id")
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    content = F.regexp_replace(text, f"{WHITE_SPACE}+", "")
+    held = docs.select(F.struct("*").alias("row")).select(
+        "row",
+        F.sha2(content, 256).alias("digest"),
+        F.xxhash64(content).alias("check"),
+        F.col("row.doc_id").cast("long").alias("keep_id"),
     )
+    same = [held[name].eqNullSafe(winners[name]) for name in ("digest", "check", "keep_id")]
+    kept = held.join(winners, same[0] & same[1] & same[2], "left_semi")
+    return kept.dropDuplicates(["digest", "check", "keep_id"]).select("row.*")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

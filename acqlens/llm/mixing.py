@@ -101,8 +101,26 @@ def mix_sources(
     never taken.  Rows that repeat an id count as documents of their own.  Only
     doc_id, source and text are read; an empty table gives an empty result.
     """
+    mixed = _plan_mix(docs, schedules, mix_share, most_repeats, seed)
+    return (
+        mixed.withColumn("position", F.when(F.col("taken") > 0, _place(F.col("before") / F.col("target"))))
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "position")
+        .orderBy(F.col("position").asc_nulls_last(), "doc_id")
+    )
+
+
+def _plan_mix(
+    docs: DataFrame,
+    schedules: Sequence[tuple[float, float]],
+    mix_share: float,
+    most_repeats: float,
+    seed: int,
+) -> DataFrame:
     rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "source", word_count().alias("size")
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "source",
+        word_count().alias("size"),
+        F.xxhash64("doc_id", "text").alias("row_key"),
     ).withColumn("unit", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")))
     rows = store(rows.withColumn("spot", shuffle_order(seed, F.col("doc_id"), F.col("size"))), "mix-sizes")
     units = rows.groupBy("unit", "source").agg(
@@ -114,12 +132,33 @@ def mix_sources(
     passes = F.floor(words / F.greatest("source_size", F.lit(1)))
     rest = words - passes * F.col("source_size")
     last_pass = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before")))
-    return (
-        placed.withColumn("taken", (passes * F.col("size") + last_pass).cast("long"))
-        .withColumn("position", F.when(F.col("taken") > 0, _place(F.col("before") / F.col("target"))))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "position")
-        .orderBy(F.col("position").asc_nulls_last(), "doc_id")
+    return placed.withColumn("taken", (passes * F.col("size") + last_pass).cast("long"))
+
+
+def in_training_order(
+    docs: DataFrame,
+    schedules: Sequence[tuple[float, float]] = SCHEDULES,
+    mix_share: float = MIX_SHARE,
+    most_repeats: float = MOST_REPEATS,
+    seed: int = 17,
+) -> DataFrame:
+    """The documents of the mix with all their columns, sorted by when training reads them.
+
+    A document that is read twice has two rows.  The one in which a source's
+    target is reached is read whole if at least half of it is taken.  Rows that
+    repeat an id and its text are each read as often as one of them.
+    """
+    mixed = _plan_mix(docs, schedules, mix_share, most_repeats, seed)
+    reads = F.round(F.col("taken") / F.col("size")).cast("int")
+    placed = (
+        mixed.where((F.col("taken") > 0) & (reads > 0))
+        .dropDuplicates(["row_key"])
+        .select("row_key", "before", "source_size", "target", "start_weight", "end_weight", F.explode(F.sequence(F.lit(0), reads - 1)).alias("turn"))
     )
+    share = F.least((F.col("before") + F.col("turn") * F.col("source_size")) / F.col("target"), F.lit(1.0))
+    placed = placed.select("row_key", _place(share).alias("position"))
+    held = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return held.join(placed, "row_key").orderBy("position", "row_key").select("row.*")
 
 
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -242,6 +242,13 @@ def label_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, width: in
     )
 
 
+def keep_one_of_each(docs: DataFrame, percent: int = SIMILAR_PERCENT, width: int = WIDTH) -> DataFrame:
+    """The documents that `label_near_copies` keeps, with all their columns; rows without an id stay."""
+    dropped = label_near_copies(docs, percent, width).where("NOT kept AND doc_id IS NOT NULL")
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents of the corpus are near-copies of each other, and which one stays."""
     return label_near_copies(read_documents(spark, folder))

@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from acqlens.llm.batches import text_slices
 from acqlens.llm.suffixes import covered, longest_repeats
-from acqlens.llm.text import read_documents, whole_text
+from acqlens.llm.text import read_documents
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -29,9 +30,14 @@ SHORTEST_REPEAT = 5  # words; shorter repeats are ordinary phrases
 MOST_COVERED = 0.4  # share of words within repeats
 LONGEST_REPEAT = 200  # words
 
-SCHEMA = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "covered_words long, longest_repeat long"
+MEASURES = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "covered_words",
+    "longest_repeat",
 )
 
 
@@ -43,7 +49,7 @@ def _repeated_lines(text: str) -> int:
 def _measure(shortest_repeat: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            texts = batch.column("text").to_pylist()
+            texts = [text or "" for text in batch.column("text").to_pylist()]
             words: list[bytes] = []
             counts = np.zeros(len(texts), np.int64)
             for i, text in enumerate(texts):
@@ -73,13 +79,24 @@ def _measure(shortest_repeat: int) -> Callable[[Iterable[pa.RecordBatch]], Itera
                 longest,
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)],
-                names=[field.split()[0] for field in SCHEMA.split(", ")],
+                [*batch.columns, *(pa.array(c, pa.int64()) for c in columns)],
+                names=[*batch.schema.names, *MEASURES],
             )
 
     return measure
 
 
+def _judged(rows: DataFrame, shortest_repeat: int, most_covered: float, longest_repeat: int) -> DataFrame:
+    """Add the measures and the verdict to rows of `row` and `text`."""
+    schema = StructType([*rows.schema, *(StructField(name, LongType()) for name in MEASURES)])
+    failed = (F.col("n_words") < FEWEST_WORDS) | (
+        100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
+    )
+    calm = (F.col("covered_words") <= most_covered * F.col("n_words")) & (F.col("longest_repeat") <= longest_repeat)
+    measured = rows.mapInArrow(_measure(shortest_repeat), schema).withColumn("base_failed", failed)
+    return measured.withColumn("kept", ~F.col("base_failed") & calm)
+
+
 def judge_repetition(
     docs: DataFrame,
     shortest_repeat: int = SHORTEST_REPEAT,
@@ -97,13 +114,21 @@ def judge_repetition(
     NULL and empty texts have no words and fail.  Repeated rows repeat in the
     result.  Other columns are not read; an empty table gives an empty result.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    measured = rows.mapInArrow(_measure(shortest_repeat), SCHEMA)
-    failed = (F.col("n_words") < FEWEST_WORDS) | (
-        100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
-    )
-    calm = (F.col("covered_words") <= most_covered * F.col("n_words")) & (F.col("longest_repeat") <= longest_repeat)
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & calm)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _judged(rows, shortest_repeat, most_covered, longest_repeat).drop("text")
+
+
+def keep_calm_documents(
+    docs: DataFrame,
+    shortest_repeat: int = SHORTEST_REPEAT,
+    most_covered: float = MOST_COVERED,
+    longest_repeat: int = LONGEST_REPEAT,
+) -> DataFrame:
+    """The documents that `judge_repetition` keeps, with all their columns, whatever those are called."""
+    others = [name for name in docs.columns if name != "text"]
+    rows = docs.select(F.struct(*others).alias("row"), "text")
+    kept = _judged(rows, shortest_repeat, most_covered, longest_repeat).where("kept")
+    return kept.select(*[F.col(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
