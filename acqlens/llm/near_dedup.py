@@ -95,9 +95,10 @@ def _similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> n
     column, owner = column[shared], owner[shared]
     column = np.cumsum(np.r_[False, column[1:] != column[:-1]]) if len(column) else column
     common = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+    n_columns = int(column[-1]) + 1 if len(column) else 0
+    for start in range(0, n_columns, _COLUMNS):
         a, b = np.searchsorted(column, [start, start + _COLUMNS])
-        table = np.zeros((len(left) + len(right), _COLUMNS), np.float32)
+        table = np.zeros((len(left) + len(right), min(_COLUMNS, n_columns - start)), np.float32)
         table[owner[a:b], column[a:b] - start] = 1
         common += table[: len(left)] @ table[len(left) :].T
     common = common.astype(np.int64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RUN = 20_000
+ROWS_PER_RUN = 2_000
 
 
 def shuffle_order(seed: int, *columns: Column) -> Column:
