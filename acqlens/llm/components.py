@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acqlens.llm.stored import store
 
+FEW_LINKS = 20_000  # links that one task can join in well under a second
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Name the component of each linked node by its smallest node.
@@ -19,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the links between what is left.  The first round takes the smallest number
     as first, which finishes stars at once; later rounds take an order drawn
     anew each time, which halves long chains.  Links and names are stored after
-    each round.
+    each round.  Once at most FEW_LINKS are left, one task joins them.
     """
     edges = store(_distinct(links.select("a", "b")), "links")
     names = store(
@@ -27,14 +32,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         "names",
     )
     turn = 0
-    while not edges.isEmpty():
-        into = _first_neighbours(edges, turn)
+    while left := edges.count():
+        few = left <= FEW_LINKS
+        into = edges.repartition(1).mapInPandas(_roots, "node long, first long") if few else _first_neighbours(edges, turn)
         names = store(
             names.join(into.withColumnRenamed("node", "name"), "name", "left").select(
                 "node", F.coalesce("first", "name").alias("name")
             ),
             "names",
         )
+        if few:
+            break
         ends = edges.join(into.select(F.col("node").alias("a"), F.col("first").alias("first_a")), "a").join(
             into.select(F.col("node").alias("b"), F.col("first").alias("first_b")), "b"
         )
@@ -44,6 +52,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     return names.join(smallest, "name").select("node", "component")
 
 
+def _roots(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each node of a small graph with one node that stands for its component."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+    yield pd.DataFrame({"node": list(parent), "first": [root(x) for x in list(parent)]}, dtype="int64")
+
+
 def _distinct(links: DataFrame) -> DataFrame:
     ends = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ends.where(F.col("a") < F.col("b")).distinct()

@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqlens.llm.batches import text_slices
@@ -33,7 +33,8 @@ from acqlens.llm.text import read_documents, whole_text
 CHUNKS = 10
 CHUNK_VALUES = 4
 SIMILAR_PERCENT = 80
-BLOCK = 200  # documents compared with as many others in one task
+BLOCK = 200  # documents compared with as many others in one task, at most about
+BLOCK_SHINGLES = 200_000  # and the shingles that they have together
 _COLUMNS = 20_000  # shingles compared at once
 
 
@@ -66,7 +67,7 @@ def _signer(width: int):
     return sign
 
 
-def _keys():
+def _keys() -> Column:
     """The values of each chunk but one, with the places they come from."""
     places = [
         [chunk * CHUNK_VALUES + i for i in range(CHUNK_VALUES) if i != left_out]
@@ -83,6 +84,11 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     return connected_components(keyed.join(first, "key").select("a", F.col("node").alias("b")))
 
 
+def _blocks() -> Column:
+    """Number of blocks for a group of documents."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
 def _similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets of one list are similar to which of the other, from exact intersections."""
     sizes = [np.array([len(s) for s in side]) for side in (left, right)]
@@ -172,7 +178,7 @@ def _remaining_links(members: DataFrame, found: DataFrame, percent: int, width:
     marked = store(grouped.join(largest, "component"), "near-apart")
     apart = marked.where((F.col("part") != F.col("largest")) & (F.col("block") > 0))
     # Those apart get blocks of their own, so that each is full.
-    apart_blocks = apart.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("apart_blocks"))
+    apart_blocks = apart.groupBy("component").agg(_blocks().alias("apart_blocks"))
     spot = F.pmod(F.xxhash64(F.lit(3), "node"), F.lit(2**31))
     left = apart.join(apart_blocks, "component").select(
         "component",
@@ -211,17 +217,21 @@ def label_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, width: in
     sets = (
         signed.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.any_value("signature").alias("signature"))
+        .agg(
+            F.min("doc_id").alias("node"),
+            F.any_value("signature").alias("signature"),
+            F.any_value("n_shingles").alias("n_shingles"),
+        )
         .where("node IS NOT NULL")
     )
-    near = _neighbourhoods(sets)
-    sizes = near.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    near = _neighbourhoods(sets).join(sets.select("node", "n_shingles"), "node")
+    sizes = near.groupBy("component").agg(_blocks().alias("blocks"))
     spot = F.pmod(F.xxhash64(F.lit(2), "node"), F.lit(2**31))
     placed = near.join(sizes, "component").withColumn(
         "block", F.floor(spot / F.lit(float(2**31)) * F.col("blocks")).cast("int")
     )
     members = store(
-        rows.withColumnRenamed("doc_id", "node").join(placed, "node"),
+        rows.withColumnRenamed("doc_id", "node").join(placed.hint("merge"), "node"),
         "near-members",
     )
     links = store(_first_block_links(members, percent, width), "near-links")
