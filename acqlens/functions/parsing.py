@@ -24,7 +24,6 @@ from pyspark.sql.types import DecimalType, LongType
 MISSING_TOKENS = ["", "NA", "N/A", "null", "NULL", "NaN", "nan", "None"]
 
 MONEY_TYPE = DecimalType(18, 6)
-_WIDE = DecimalType(38, 6)
 
 # year-month-day, optional time after a space or 'T', optional fraction
 _YMD = (r"^(\d{4})-(\d{1,2})-(\d{1,2})"
@@ -32,9 +31,10 @@ _YMD = (r"^(\d{4})-(\d{1,2})-(\d{1,2})"
 # a/b/yyyy, optional time, optional AM/PM marker
 _SLASHED = (r"^(\d{1,2})/(\d{1,2})/(\d{4})"
             r"(?:\s+(\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?(?:\s*([AaPp][Mm]))?)?$")
-# a zone at the end: " UTC", "Z", or an offset after a time
+# a zone at the end: " UTC", "Z", or an offset after a time or a whole date
 _ZONE_WORD = r"(?i)\s*(?:UTC|GMT|Z)$"
-_ZONE_OFFSET = r"(\d:\d{2}(?::\d{2}(?:\.\d+)?)?)\s*[+-]\d{2}:?\d{2}$"
+_ZONE_OFFSET = (r"(\d:\d{2}(?::\d{2}(?:\.\d+)?)?|^\d{4}-\d{1,2}-\d{1,2}|^\d{1,2}/\d{1,2}/\d{4})"
+                r"\s*[+-]\d{2}:?\d{2}$")
 
 
 def is_missing_token(text: Column, keep=()) -> Column:
@@ -47,25 +47,30 @@ def clean_text(text: Column, keep=()) -> Column:
     return F.when(is_missing_token(text, keep), F.lit(None).cast("string")).otherwise(text)
 
 
+def _strip(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_integer(text: Column) -> Column:
-    """Integral number as BIGINT, white space ignored; else NULL."""
-    number = _try_decimal(F.trim(clean_text(text)), _WIDE)
-    return F.when(number == F.floor(number), number.cast(LongType()))
+    """Integral number as BIGINT, white space ignored; else NULL.
+
+    The text decides: ``174.0`` is integral, ``174.0000001`` is not, and a
+    number beyond 64 bits is NULL."""
+    digits = _strip(clean_text(text))
+    whole = F.regexp_extract(digits, r"^([+-]?\d+)(?:\.0*)?$", 1)
+    return F.when(whole != "", whole.try_cast(LongType()))
 
 
 def parse_money(text: Column) -> Column:
     """Decimal amount as DECIMAL(18,6), white space ignored; else NULL."""
-    return _try_decimal(F.trim(clean_text(text)), MONEY_TYPE)
-
-
-def _try_decimal(text: Column, dtype: DecimalType) -> Column:
+    number = _strip(clean_text(text))
     # Only plain decimal notation counts as a number.
-    plain = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
-    return F.when(plain, text.try_cast(dtype))
+    plain = number.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
+    return F.when(plain, number.try_cast(MONEY_TYPE))
 
 
 def _strip_zone(text: Column) -> Column:
-    no_word = F.regexp_replace(F.trim(text), _ZONE_WORD, "")
+    no_word = F.regexp_replace(_strip(text), _ZONE_WORD, "")
     return F.regexp_replace(no_word, _ZONE_OFFSET, "$1")
 
 
@@ -77,6 +82,12 @@ def _int_or(text: Column, default: int) -> Column:
     return F.when(text == "", F.lit(default)).otherwise(text.cast("int"))
 
 
+def _second(text: Column) -> Column:
+    """Seconds of a minute; 60 and more make the whole value NULL."""
+    value = _int_or(text, 0)
+    return F.when(value < 60, value)
+
+
 def parse_datetime(text: Column) -> Column:
     """Mixed-format date or date-time text as TIMESTAMP_NTZ, whole seconds."""
     s = _strip_zone(clean_text(text))
@@ -85,7 +96,7 @@ def parse_datetime(text: Column) -> Column:
     ymd_ts = F.try_make_timestamp_ntz(
         _group(s, _YMD, 1).cast("int"), _group(s, _YMD, 2).cast("int"),
         _group(s, _YMD, 3).cast("int"), _int_or(_group(s, _YMD, 4), 0),
-        _int_or(_group(s, _YMD, 5), 0), _int_or(_group(s, _YMD, 6), 0))
+        _int_or(_group(s, _YMD, 5), 0), _second(_group(s, _YMD, 6)))
 
     slashed = s.rlike(_SLASHED)
     first = _group(s, _SLASHED, 1).cast("int")
@@ -93,7 +104,7 @@ def parse_datetime(text: Column) -> Column:
     year = _group(s, _SLASHED, 3).cast("int")
     hour = _int_or(_group(s, _SLASHED, 4), 0)
     minute = _int_or(_group(s, _SLASHED, 5), 0)
-    sec = _int_or(_group(s, _SLASHED, 6), 0)
+    sec = _second(_group(s, _SLASHED, 6))
     marker = F.upper(_group(s, _SLASHED, 7))
     hour24 = (F.when(marker == "", hour)
               .when((hour < 1) | (hour > 12), F.lit(None).cast("int"))

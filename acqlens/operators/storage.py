@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import date
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -74,12 +75,17 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists at ``path``: a listing, no Spark job."""
+    """Whether a table folder exists at ``path``: a listing, no Spark job.
+
+    Only a missing path counts as absent; any other failure is raised, so
+    that an outage is never taken for an empty table."""
     try:
         spark.read.schema(StructType([StructField("_probe", IntegerType())])).parquet(path)
-        return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def keyed_table_schema(schema: StructType, columns: Sequence[str]) -> StructType:
@@ -89,10 +95,11 @@ def keyed_table_schema(schema: StructType, columns: Sequence[str]) -> StructType
 
 def create_keyed_table(spark: SparkSession, path: str, schema: StructType,
                        columns: Sequence[str]) -> None:
-    """Create an empty keyed table at ``path`` unless one is there."""
+    """Create an empty keyed table at ``path`` unless one is there.  The write
+    fails on a path that exists, so it can't replace a table."""
     if not table_exists(spark, path):
         (spark.createDataFrame([], keyed_table_schema(schema, columns))
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+         .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
 
 
 def merge_preferred(spark: SparkSession, path: str, updates: DataFrame, key: str,

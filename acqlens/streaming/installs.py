@@ -57,15 +57,20 @@ def run_hourly_installs_watermarked(spark: SparkSession, source: str, sink: str,
                                     checkpoint: str, lateness: str = "2 hours") -> None:
     """Hourly installs per network, each hour final once the event-time
     watermark passes its end plus ``lateness``; rows arriving later are
-    dropped.  Final hours are appended to a Parquet sink exactly once."""
-    installs = read_install_stream(spark, source).where(
-        F.col("install_event_timestamp").isNotNull())
+    dropped.  Final hours are appended to a Parquet sink exactly once.
+
+    A watermark needs an instant, so wall-clock times are read in the session's
+    time zone and the hours are given back as wall-clock times."""
+    installs = (read_install_stream(spark, source)
+                .where(F.col("install_event_timestamp").isNotNull())
+                .withColumn("install_event_timestamp",
+                            F.col("install_event_timestamp").cast("timestamp")))
     hourly = (installs.withWatermark("install_event_timestamp", lateness)
               .groupBy("network_id", F.window("install_event_timestamp", "1 hour"))
               .agg(F.count(F.lit(1)).cast(LongType()).alias("installs"),
                    F.approx_count_distinct("user_install_id").cast(LongType())
                    .alias("approx_distinct_ids"))
-              .select("network_id", F.col("window.start").alias("hour"), "installs",
+              .select("network_id", F.col("window.start").cast("timestamp_ntz").alias("hour"), "installs",
                       "approx_distinct_ids"))
     q = (hourly.writeStream.outputMode("append").format("parquet")
          .option("path", sink).option("checkpointLocation", checkpoint)

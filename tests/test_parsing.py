@@ -24,6 +24,10 @@ CASES = [
     ("2024-04-03T07:05:09", dt.datetime(2024, 4, 3, 7, 5, 9)),
     ("2024-04-03 07:05:09 UTC", dt.datetime(2024, 4, 3, 7, 5, 9)),
     ("2024-04-03T07:05:09+02:00", dt.datetime(2024, 4, 3, 7, 5, 9)),
+    ("2024-04-03+02:00", dt.datetime(2024, 4, 3)),
+    ("\t2024-04-03 07:05:59 ", dt.datetime(2024, 4, 3, 7, 5, 59)),
+    ("2024-04-03 07:05:60", None),
+    ("4/3/2024 07:05:60", None),
     ("13/4/2024", dt.datetime(2024, 4, 13)),
     ("2/30/2024", None),
     ("0000-00-00", None),
@@ -81,3 +85,9 @@ def test_line_tables_match_plain_rules(spark, data_root, scale):
         assert r.m == ref.parse_money(r.money_value_usd), r
         assert r.n == ref.parse_integer(r.event_count), r
         assert r.d == ref.parse_date(r.event_date), r
+
+
+def test_numbers_that_are_almost_integers(spark):
+    texts = ["174.0000001", "12345678901234567890", "9223372036854775807", "\t42", "7.", "+5", "-3.00"]
+    out = spark.createDataFrame([(t,) for t in texts], "s string").select(parse_integer(F.col("s"))).collect()
+    assert [r[0] for r in out] == [None, None, 9223372036854775807, 42, 7, 5, -3]

@@ -91,3 +91,18 @@ def test_bucketed_tables_join_without_exchange(spark):
         assert joined.count() == 50
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_failed_read_never_empties_a_table(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "key string, value int")
+    storage.replace_by_key(spark, path, rows, ["key"])
+
+    def unreachable(*args, **kwargs):
+        raise OSError("the store does not answer")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark.read), "parquet", unreachable)
+        with pytest.raises(OSError):
+            storage.replace_by_key(spark, path, rows.limit(1), ["key"])
+    assert spark.read.parquet(path).count() == 2
