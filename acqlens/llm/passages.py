@@ -26,15 +26,18 @@ SHARD_BYTES = 8_000_000  # text per shard, about
 _LAST = np.int64(2**63 - 1)  # stands for a missing id
 
 # Several records of numbers in one binary value, so that Spark moves few rows.
-_ANCHOR = np.dtype([("hash", "<u8"), ("row", "<i8"), ("doc", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
+_ANCHOR = np.dtype([("hash", "<u4"), ("row", "<i8"), ("doc", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
 _PLACE = np.dtype([("row", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
 _PIECE = np.dtype([("row", "<i8"), ("doc", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
 _SPAN = np.dtype([("row", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
 
 def _pack(records: np.ndarray) -> bytes:
-    """Column by column, which compresses far better than record by record."""
-    return b"".join(np.ascontiguousarray(records[name]).tobytes() for name in records.dtype.names)
+    """Column by column, first all lowest bytes, then the next; the higher ones compress to nothing."""
+    return b"".join(
+        np.ascontiguousarray(records[name]).view(np.uint8).reshape(len(records), -1).T.tobytes()
+        for name in records.dtype.names
+    )
 
 
 def _unpack(values: Iterable[bytes], kind: np.dtype) -> np.ndarray:
@@ -43,9 +46,10 @@ def _unpack(values: Iterable[bytes], kind: np.dtype) -> np.ndarray:
         part = np.empty(len(value) // kind.itemsize, kind)
         at = 0
         for name in kind.names:
-            size = kind[name].itemsize * len(part)
-            part[name] = np.frombuffer(value, kind[name], len(part), at)
-            at += size
+            width = kind[name].itemsize
+            planes = np.frombuffer(value, np.uint8, width * len(part), at).reshape(width, -1)
+            part[name] = np.ascontiguousarray(planes.T).view(kind[name]).ravel()
+            at += planes.size
         parts.append(part)
     return np.concatenate(parts) if parts else np.empty(0, kind)
 
@@ -76,10 +80,10 @@ def _anchor_hashes(shards: int):
             texts = [t.encode() for t in batch.column("text").to_pylist()]
             found = find_anchors(b"".join(texts), np.fromiter(map(len, texts), np.int64, len(texts)))
             row, doc = (batch.column(c).to_numpy()[found.text] for c in ("row", "doc"))
-            records = _record(
-                _ANCHOR, hash=found.hash, row=row, doc=doc, place=found.place, low=found.low, high=found.high
-            )
             shard = (found.hash % np.uint64(shards)).astype(np.int64)
+            # A shard has few enough anchors for half a hash; a chance match costs only a comparison.
+            short = found.hash >> np.uint64(32)
+            records = _record(_ANCHOR, hash=short, row=row, doc=doc, place=found.place, low=found.low, high=found.high)
             parts = [(s, _pack(records[at])) for s, at in _split(shard)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([s for s, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())],
