@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,12 +123,13 @@ def _pieces(shards: int):
         joined = np.frombuffer(b"".join(raw) + bytes(8), np.uint8)
         high, low = places["high"].astype(np.int64), places["low"].astype(np.int64)
         anchor = (np.cumsum(sizes) - sizes)[text] + places["place"]
+        squeeze = zstandard.ZstdCompressor(level=3).compress  # far smaller than Spark's own compression of text
         seed = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))[anchor] * np.uint64(0x9E3779B97F4A7C15)
         records = _record(
             _PIECE, row=places["row"], doc=texts["doc"].to_numpy()[text], place=places["place"], low=low, high=high
         )
         parts = [
-            (s, _pack(records[at]), joined[gather_runs((anchor - high)[at], (high - low)[at] + LENGTH)].tobytes())
+            (s, _pack(records[at]), squeeze(joined[gather_runs((anchor - high)[at], (high - low)[at] + LENGTH)].tobytes()))
             for s, at in _split(((seed >> np.uint64(20)) % np.uint64(shards)).astype(np.int64))
         ]
         return pd.DataFrame(parts, columns=["shard", "records", "text"])
@@ -139,7 +141,7 @@ def _repeats(shards: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """Spans to remove, by the shard of their text."""
         pieces = _unpack(rows["records"], _PIECE)
-        raw = np.frombuffer(b"".join(rows["text"]), np.uint8)
+        raw = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, rows["text"])), np.uint8)
         high, low = pieces["high"].astype(np.int64), pieces["low"].astype(np.int64)
         sizes = high - low + LENGTH
         anchor = np.cumsum(sizes) - sizes + high
