@@ -27,7 +27,7 @@ SHARD_BYTES = 8_000_000  # text per shard, about
 _LAST = np.int64(2**63 - 1)  # stands for a missing id
 
 # Several records of numbers in one binary value, so that Spark moves few rows.
-_ANCHOR = np.dtype([("hash", "<u4"), ("row", "<i8"), ("doc", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
+_ANCHOR = np.dtype([("hash", "<u4"), ("row", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
 _PLACE = np.dtype([("row", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
 _PIECE = np.dtype([("row", "<i8"), ("doc", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
 _SPAN = np.dtype([("row", "<i8"), ("start", "<i8"), ("end", "<i8")])
@@ -35,15 +35,16 @@ _SPAN = np.dtype([("row", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
 def _pack(records: np.ndarray) -> bytes:
     """Column by column, first all lowest bytes, then the next; the higher ones compress to nothing."""
-    return b"".join(
+    planes = (
         np.ascontiguousarray(records[name]).view(np.uint8).reshape(len(records), -1).T.tobytes()
         for name in records.dtype.names
     )
+    return zstandard.compress(b"".join(planes))
 
 
 def _unpack(values: Iterable[bytes], kind: np.dtype) -> np.ndarray:
     parts = []
-    for value in values:
+    for value in map(zstandard.decompress, values):
         part = np.empty(len(value) // kind.itemsize, kind)
         at = 0
         for name in kind.names:
@@ -80,11 +81,11 @@ def _anchor_hashes(shards: int):
         for batch in text_slices(batches):
             texts = [t.encode() for t in batch.column("text").to_pylist()]
             found = find_anchors(b"".join(texts), np.fromiter(map(len, texts), np.int64, len(texts)))
-            row, doc = (batch.column(c).to_numpy()[found.text] for c in ("row", "doc"))
+            row = batch.column("row").to_numpy()[found.text]
             shard = (found.hash % np.uint64(shards)).astype(np.int64)
             # A shard has few enough anchors for half a hash; a chance match costs only a comparison.
             short = found.hash >> np.uint64(32)
-            records = _record(_ANCHOR, hash=short, row=row, doc=doc, place=found.place, low=found.low, high=found.high)
+            records = _record(_ANCHOR, hash=short, row=row, place=found.place, low=found.low, high=found.high)
             parts = [(s, _pack(records[at])) for s, at in _split(shard)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([s for s, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())],
@@ -101,7 +102,7 @@ def _shared_anchors(shards: int):
         records = records[np.argsort(records["hash"], kind="stable")]
         first = np.flatnonzero(np.r_[True, records["hash"][1:] != records["hash"][:-1]])
         sizes = np.diff(np.r_[first, len(records)])
-        several = np.minimum.reduceat(records["doc"], first) < np.maximum.reduceat(records["doc"], first)
+        several = np.minimum.reduceat(records["row"], first) < np.maximum.reduceat(records["row"], first)
         records = records[np.repeat(several, sizes)]
         places = _record(_PLACE, **{name: records[name] for name in _PLACE.names})
         return _frame((s, _pack(places[at])) for s, at in _split(places["row"] % shards))
