@@ -124,7 +124,7 @@ def _pieces(shards: int):
         joined = np.frombuffer(b"".join(raw) + bytes(8), np.uint8)
         high, low = places["high"].astype(np.int64), places["low"].astype(np.int64)
         anchor = (np.cumsum(sizes) - sizes)[text] + places["place"]
-        squeeze = zstandard.ZstdCompressor(level=3).compress  # far smaller than Spark's own compression of text
+        squeeze = zstandard.ZstdCompressor(level=9).compress  # far smaller than Spark's own compression of text
         seed = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))[anchor] * np.uint64(0x9E3779B97F4A7C15)
         records = _record(
             _PIECE, row=places["row"], doc=texts["doc"].to_numpy()[text], place=places["place"], low=low, high=high
