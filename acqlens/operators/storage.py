@@ -2,8 +2,9 @@
 partitions, CSV extracts and keyed upserts.
 
 Tables are Parquet folders under a path the caller names, normally inside the
-shared folder of :mod:`acqlens.session`.  Every write replaces what it owns,
-so reruns are idempotent.
+shared folder of :mod:`acqlens.session`.  Whole tables are replaced when they
+are written again; keyed upserts only ever add files, and readers pick the row
+to use per key.  Either way reruns are idempotent.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from datetime import date
 from typing import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from acqlens.operators.cleaning import keep_preferred
 
-BUCKET = "_bucket"
+VERSION = "_version"
 
 
 def materialize(df: DataFrame, path: str, name: str = "rows") -> tuple[DataFrame, int]:
@@ -88,69 +89,54 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def keyed_table_schema(schema: StructType, columns: Sequence[str]) -> StructType:
-    fields = {f.name: f for f in schema.fields}
-    return StructType([fields[c] for c in columns] + [StructField(BUCKET, IntegerType())])
-
-
-def create_keyed_table(spark: SparkSession, path: str, schema: StructType,
-                       columns: Sequence[str]) -> None:
-    """Create an empty keyed table at ``path`` unless one is there.  The write
-    fails on a path that exists, so it can't replace a table."""
-    if not table_exists(spark, path):
-        (spark.createDataFrame([], keyed_table_schema(schema, columns))
-         .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
-
-
-def merge_preferred(spark: SparkSession, path: str, updates: DataFrame, key: str,
-                    prefer_present: str, tie_breakers: Sequence[str],
-                    columns: Sequence[str], buckets: int = 64) -> None:
-    """Upsert ``updates`` into the keyed table at ``path`` (created when
-    absent).
-
-    The table is split into hash buckets of ``key``.  Stored rows are read
-    only from the buckets the updates touch: a broadcast semi join on the
-    bucket column, which Spark turns into dynamic partition pruning.  The
-    merged buckets are rewritten with a dynamic partition overwrite, so one
-    job reads, merges and replaces them.  The kept row per key is the
-    preferred one of the stored row and the new rows, a minimum under a
-    total order, so merging is idempotent and independent of the order and
-    grouping of updates."""
-    schema = keyed_table_schema(updates.schema, columns)
-    create_keyed_table(spark, path, updates.schema, columns)
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    new = updates.select(*columns).withColumn(BUCKET, bucket)
-    touched = F.broadcast(new.select(BUCKET).distinct())
-    current = (spark.read.schema(schema).parquet(path)
-               .join(touched, BUCKET, "left_semi").select(*columns, BUCKET))
-    merged = keep_preferred(current.unionByName(new), key, prefer_present, tie_breakers,
-                            [*columns, BUCKET])
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
-def replace_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                   buckets: int = 16) -> None:
-    """Upsert rows that carry complete values for their key (running totals
-    from a streaming state, for instance): each key's stored row is replaced
-    by its update.  NULL is a key value like any other.  Only touched hash
-    buckets are rewritten; replacing is idempotent."""
-    columns = [c for c in updates.columns]
-    create_keyed_table(spark, path, updates.schema, columns)
-    schema = keyed_table_schema(updates.schema, columns)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    new = updates.withColumn(BUCKET, bucket)
-    touched = F.broadcast(new.select(BUCKET).distinct())
-    current = (spark.read.schema(schema).parquet(path)
-               .join(touched, BUCKET, "left_semi").select(*columns, BUCKET))
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(new[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(new.select(*keys), cond, "left_anti")
-    (kept.unionByName(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+def merge_preferred(updates: DataFrame, path: str, key: str, prefer_present: str,
+                    tie_breakers: Sequence[str], columns: Sequence[str]) -> None:
+    """Add the preferred row per key of ``updates`` to the table at ``path``.
+
+    Stored rows are neither read nor rewritten: an upsert costs what it
+    brings, and a write that fails leaves earlier rows as they were.
+    :func:`read_preferred` picks the row to use.  As that row is a minimum
+    under a total order, the order, grouping and repetition of updates do
+    not matter."""
+    (keep_preferred(updates, key, prefer_present, tie_breakers, columns)
+     .write.mode("append").parquet(path))
+
+
+def read_preferred(spark: SparkSession, path: str, key: str, prefer_present: str,
+                   tie_breakers: Sequence[str], schema: StructType) -> DataFrame:
+    """The preferred row per key of all updates at ``path``; none when
+    nothing was stored yet."""
+    stored = _stored_or_empty(spark, path, schema)
+    return keep_preferred(stored, key, prefer_present, tie_breakers, schema.names)
+
+
+def replace_by_key(updates: DataFrame, path: str) -> None:
+    """Store rows that carry complete values for their key (running totals
+    from a streaming state, for instance) as the next version of these keys.
+
+    Earlier versions stay, so nothing is rewritten and a write that fails
+    loses nothing; writing the same rows again changes nothing.  One writer
+    at a time may update a table.  To shed old versions, store what
+    :func:`read_latest` returns under a new path."""
+    versions = _stored_or_empty(updates.sparkSession, path,
+                                StructType([StructField(VERSION, LongType())]))
+    last = versions.agg(F.max(VERSION)).first()[0] or 0
+    (updates.withColumn(VERSION, F.lit(last + 1))
+     .write.mode("append").partitionBy(VERSION).parquet(path))
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
+                schema: StructType) -> DataFrame:
+    """The latest version of each key, NULL being a key like any other; no
+    rows when nothing was stored yet."""
+    versioned = StructType([*schema.fields, StructField(VERSION, LongType())])
+    newest = Window.partitionBy(*keys).orderBy(F.col(VERSION).desc())
+    return (_stored_or_empty(spark, path, versioned)
+            .withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1).select(*schema.names))
+
+
+def _stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

@@ -2,8 +2,8 @@
 arrive, without re-reading earlier deliveries.
 
 Each delivery day's lines are typed and merged into the clean tables with
-:func:`acqlens.operators.storage.merge_preferred`, which rewrites only the
-hash buckets the day touches.  The preferred-row rule is a minimum under a
+:func:`acqlens.operators.storage.merge_preferred`, which stores only the rows
+the day brings.  The preferred-row rule is a minimum under a
 total order, so the final tables do not depend on the order or grouping of
 days and re-applying a day changes nothing.
 """
@@ -21,8 +21,6 @@ from acqlens.operators.cleaning import INSTALL_TIE_BREAKERS, REVENUE_TIE_BREAKER
 from acqlens.operators.delivery import delivery_day
 from acqlens.sources.ingest import INSTALL_LAYOUT, REVENUE_LAYOUT, parse_lines
 
-MERGE_BUCKETS = 32
-
 
 def delivery_days(lines: DataFrame) -> list:
     """Delivery days present in ``lines`` ascending (one small row per day)."""
@@ -34,24 +32,6 @@ def lines_of_day(lines: DataFrame, day) -> DataFrame:
     return lines.where(delivery_day(F.col("source_file")) == F.lit(day))
 
 
-def merge_install_lines(spark: SparkSession, table: str, lines: DataFrame,
-                        buckets: int = MERGE_BUCKETS) -> None:
-    """Type delivered install lines and upsert them into the clean installs
-    table at ``table``."""
-    typed = parse_lines(lines, INSTALL_LAYOUT)
-    storage.merge_preferred(spark, table, typed, "user_install_id", "geo_country_code",
-                            INSTALL_TIE_BREAKERS, CLEAN_INSTALL_COLUMNS, buckets)
-
-
-def merge_revenue_lines(spark: SparkSession, table: str, lines: DataFrame,
-                        buckets: int = MERGE_BUCKETS) -> None:
-    """Type delivered revenue lines and upsert them into the clean revenue
-    table at ``table``."""
-    typed = parse_lines(lines, REVENUE_LAYOUT)
-    storage.merge_preferred(spark, table, typed, "id", "user_install_id",
-                            REVENUE_TIE_BREAKERS, CLEAN_REVENUE_COLUMNS, buckets)
-
-
 def stage_by_day(lines: DataFrame, layout, path: str) -> DataFrame:
     """Type delivered lines once and store them by delivery day, so that
     each day is then read from its own partition."""
@@ -64,43 +44,43 @@ def typed_day(staged: DataFrame, day) -> DataFrame:
     return staged.where(F.col("_day") == F.lit(day)).drop("_day")
 
 
-def merge_installs(spark: SparkSession, table: str, typed: DataFrame,
-                   buckets: int = MERGE_BUCKETS) -> None:
+def merge_installs(table: str, typed: DataFrame) -> None:
     """Upsert typed install rows into the clean installs table."""
-    storage.merge_preferred(spark, table, typed, "user_install_id", "geo_country_code",
-                            INSTALL_TIE_BREAKERS, CLEAN_INSTALL_COLUMNS, buckets)
+    storage.merge_preferred(typed, table, "user_install_id", "geo_country_code",
+                            INSTALL_TIE_BREAKERS, CLEAN_INSTALL_COLUMNS)
+
 
+def read_installs(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained clean installs, one row per install id."""
+    return storage.read_preferred(spark, table, "user_install_id", "geo_country_code",
+                                  INSTALL_TIE_BREAKERS, CLEAN_INSTALL_SCHEMA)
 
-def merge_revenue(spark: SparkSession, table: str, typed: DataFrame,
-                  buckets: int = MERGE_BUCKETS) -> None:
+
+def merge_revenue(table: str, typed: DataFrame) -> None:
     """Upsert typed revenue rows into the clean revenue table."""
-    storage.merge_preferred(spark, table, typed, "id", "user_install_id",
-                            REVENUE_TIE_BREAKERS, CLEAN_REVENUE_COLUMNS, buckets)
+    storage.merge_preferred(typed, table, "id", "user_install_id",
+                            REVENUE_TIE_BREAKERS, CLEAN_REVENUE_COLUMNS)
+
+
+def read_revenue(spark: SparkSession, table: str) -> DataFrame:
+    """The maintained clean revenue, one row per event id."""
+    return storage.read_preferred(spark, table, "id", "user_install_id",
+                                  REVENUE_TIE_BREAKERS, CLEAN_REVENUE_SCHEMA)
 
 
-def upsert_by_day(spark: SparkSession, lines: DataFrame, layout, table: str, merge,
-                  staging: str) -> DataFrame:
+def upsert_by_day(lines: DataFrame, layout, table: str, merge, staging: str) -> None:
     """Apply ``lines`` one delivery day at a time, in day order, with
-    ``merge``; return the stored table."""
+    ``merge``."""
     staged = stage_by_day(lines, layout, staging)
     for day in delivery_days(lines):
-        merge(spark, table, typed_day(staged, day))
-    return spark.read.parquet(table)
-
-
-def _clean_or_empty(spark: SparkSession, table: str, schema) -> DataFrame:
-    columns = [f.name for f in schema.fields]
-    if storage.table_exists(spark, table):
-        return storage.read_keyed(spark, table, columns)
-    return spark.createDataFrame([], schema)
+        merge(table, typed_day(staged, day))
 
 
 def refresh_base(spark: SparkSession, installs_table: str, revenue_table: str,
                  base_table: str, cfg: ReportConfig) -> DataFrame:
     """Rebuild the stored base from the maintained clean tables (an absent
     table is empty)."""
-    installs = _clean_or_empty(spark, installs_table, CLEAN_INSTALL_SCHEMA)
-    revenue = _clean_or_empty(spark, revenue_table, CLEAN_REVENUE_SCHEMA)
+    installs, revenue = read_installs(spark, installs_table), read_revenue(spark, revenue_table)
     base, _ = storage.materialize(model.analysis_base(installs, revenue, cfg), base_table,
                                   "analysis_base")
     return base
@@ -117,8 +97,8 @@ def incremental_base(spark: SparkSession, install_lines: DataFrame,
     staged_revenue = stage_by_day(revenue_lines, REVENUE_LAYOUT, f"{root}/_revenue_by_day")
     for day in sorted(install_days | revenue_days):
         if day in install_days:
-            merge_installs(spark, installs_table, typed_day(staged_installs, day))
+            merge_installs(installs_table, typed_day(staged_installs, day))
         if day in revenue_days:
-            merge_revenue(spark, revenue_table, typed_day(staged_revenue, day))
+            merge_revenue(revenue_table, typed_day(staged_revenue, day))
         refresh_base(spark, installs_table, revenue_table, base_table, cfg)
     return spark.read.parquet(base_table)

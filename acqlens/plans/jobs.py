@@ -418,18 +418,18 @@ def install_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge delivered install lines into clean installs one delivery day at
     a time; return the maintained table."""
     table = fresh_folder(spark, "installs-merged")
-    incremental.upsert_by_day(spark, catalog.install_files(spark, folder), INSTALL_LAYOUT,
+    incremental.upsert_by_day(catalog.install_files(spark, folder), INSTALL_LAYOUT,
                               table, incremental.merge_installs, f"{table}-by-day")
-    return storage.read_keyed(spark, table, catalog.CLEAN_INSTALL_COLUMNS)
+    return incremental.read_installs(spark, table)
 
 
 def revenue_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge delivered revenue lines into clean revenue one delivery day at
     a time; return the maintained table."""
     table = fresh_folder(spark, "revenue-merged")
-    incremental.upsert_by_day(spark, catalog.revenue_files(spark, folder), REVENUE_LAYOUT,
+    incremental.upsert_by_day(catalog.revenue_files(spark, folder), REVENUE_LAYOUT,
                               table, incremental.merge_revenue, f"{table}-by-day")
-    return storage.read_keyed(spark, table, catalog.CLEAN_REVENUE_COLUMNS)
+    return incremental.read_revenue(spark, table)
 
 
 def incremental_analysis_base(spark: SparkSession, folder: str) -> DataFrame:

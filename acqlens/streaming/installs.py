@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from acqlens.catalog import CLEAN_INSTALL_COLUMNS, INSTALLS_SCHEMA, text_schema
+from acqlens.catalog import INSTALLS_SCHEMA, text_schema
 from acqlens.operators import storage
 from acqlens.plans import incremental
 from acqlens.sources.csv import SOURCE_PATH_PARTS, number_lines
@@ -27,6 +27,11 @@ def _run(df: DataFrame, checkpoint: str, handler, mode: str = "update") -> None:
 
 # -- installs per network and hour ---------------------------------------------------------
 
+HOURLY_SCHEMA = StructType([
+    StructField("network_id", LongType()), StructField("hour", TimestampNTZType()),
+    StructField("user_install_id", StringType()), StructField("rows", LongType())])
+
+
 def hourly_install_counts(installs: DataFrame) -> DataFrame:
     """Running rows per (network, event hour, install id).  No watermark, so
     a late row amends its hour however late it is."""
@@ -39,15 +44,15 @@ def hourly_install_counts(installs: DataFrame) -> DataFrame:
 
 def run_hourly_installs(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        storage.replace_by_key(batch.sparkSession, table, batch,
-                               ["network_id", "hour", "user_install_id"], buckets=32)
+        storage.replace_by_key(batch, table)
     _run(hourly_install_counts(read_install_stream(spark, source)), checkpoint, upsert)
 
 
 def read_hourly_installs(spark: SparkSession, table: str) -> DataFrame:
     """Installs (rows, repeats included) and distinct install ids per
     network and hour from the stored counts."""
-    t = spark.read.parquet(table)
+    t = storage.read_latest(spark, table, ["network_id", "hour", "user_install_id"],
+                            HOURLY_SCHEMA)
     return t.groupBy("network_id", "hour").agg(
         F.sum("rows").cast(LongType()).alias("installs"),
         F.count(F.col("user_install_id")).cast(LongType()).alias("distinct_ids"))
@@ -117,10 +122,10 @@ def run_install_upsert(spark: SparkSession, folder: str, layout, table: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         typed = parse_lines(_numbered(batch, layout.columns), layout)
-        incremental.merge_installs(batch.sparkSession, table, typed)
+        incremental.merge_installs(table, typed)
         batch.unpersist()
     _run(read_delivered_stream(spark, folder, layout.columns), checkpoint, merge, "append")
 
 
 def read_clean_installs(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*CLEAN_INSTALL_COLUMNS)
+    return incremental.read_installs(spark, table)

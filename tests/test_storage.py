@@ -4,12 +4,19 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from acqlens import catalog
+from acqlens.catalog import CLEAN_INSTALL_COLUMNS
+from acqlens.config import DEFAULT_CONFIG
 from acqlens.operators import storage
-from acqlens.plans import jobs
+from acqlens.operators.cleaning import dedupe_installs, dedupe_revenue
+from acqlens.operators.model import analysis_base
+from acqlens.plans import incremental, jobs
 from acqlens.plans import reference_sql as R
 from acqlens.session import fresh_folder
+from acqlens.sources.ingest import INSTALL_LAYOUT, REVENUE_LAYOUT, parse_lines
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 SCHEMA = StructType([StructField("k", StringType()), StructField("v", LongType()),
@@ -93,10 +100,36 @@ def test_bucketed_tables_join_without_exchange(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+KEYED = StructType([StructField("k", StringType()), StructField("v", LongType())])
+
+
+def _files(path):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(path)
+            for name in names if name.endswith(".parquet")}
+
+
+def test_latest_version_of_each_key_wins(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert storage.read_latest(spark, path, ["k"], KEYED).count() == 0
+    for rows in ([("a", 1), ("b", 2), (None, 3)], [("a", 9), (None, None)], [], [("c", 4)]):
+        storage.replace_by_key(spark.createDataFrame(rows, KEYED), path)
+    got = storage.read_latest(spark, path, ["k"], KEYED)
+    assert_same_rows(spark_rows(got), [("a", 9), ("b", 2), (None, None), ("c", 4)])
+
+
+def test_an_update_leaves_stored_files_alone(spark, tmp_path):
+    path = str(tmp_path / "table")
+    storage.replace_by_key(spark.range(1000).selectExpr("string(id) k", "id v"), path)
+    before = {f: os.stat(f).st_mtime_ns for f in _files(path)}
+    storage.replace_by_key(spark.createDataFrame([("5", 0)], KEYED), path)
+    assert {f: os.stat(f).st_mtime_ns for f in before} == before
+    assert len(_files(path) - set(before)) == 1
+
+
 def test_a_failed_read_never_empties_a_table(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "table")
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], "key string, value int")
-    storage.replace_by_key(spark, path, rows, ["key"])
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], KEYED)
+    storage.replace_by_key(rows, path)
 
     def unreachable(*args, **kwargs):
         raise OSError("the store does not answer")
@@ -104,5 +137,45 @@ def test_a_failed_read_never_empties_a_table(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as broken:
         broken.setattr(type(spark.read), "parquet", unreachable)
         with pytest.raises(OSError):
-            storage.replace_by_key(spark, path, rows.limit(1), ["key"])
-    assert spark.read.parquet(path).count() == 2
+            storage.replace_by_key(rows.limit(1), path)
+    assert storage.read_latest(spark, path, ["k"], KEYED).count() == 2
+
+
+def test_a_failed_write_loses_nothing(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], KEYED)
+    storage.replace_by_key(rows, path)
+    broken = rows.selectExpr("k", "if(k = 'b', bigint(raise_error('lost')), v + 1) v")
+    with pytest.raises(Exception, match="lost"):
+        storage.replace_by_key(broken, path)
+    got = storage.read_latest(spark, path, ["k"], KEYED)
+    assert_same_rows(spark_rows(got), [("a", 1), ("b", 2)])
+
+
+def test_upserts_by_day_equal_one_pass_over_all_lines(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    installs = dedupe_installs(parse_lines(catalog.install_files(spark, folder), INSTALL_LAYOUT))
+    revenue = dedupe_revenue(parse_lines(catalog.revenue_files(spark, folder), REVENUE_LAYOUT))
+    base = analysis_base(installs, revenue, DEFAULT_CONFIG)
+    for job, expected in [(jobs.install_upsert_merge, installs),
+                          (jobs.revenue_upsert_merge, revenue),
+                          (jobs.incremental_analysis_base, base)]:
+        got = job(spark, folder)
+        assert got.columns == expected.columns
+        assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_days_merged_out_of_order_and_twice_end_alike(spark, tmp_path):
+    seen = "k string, client bigint, country string, version string, network bigint, day string"
+    first = [("a", 1, None, "1", 5, "2024-04-01"), (None, 1, "US", "1", 5, "2024-04-01")]
+    second = [("a", 1, "DE", "1", 5, "2024-04-02"), ("b", 1, None, None, None, None)]
+    days = [spark.createDataFrame(rows, seen).toDF(*CLEAN_INSTALL_COLUMNS)
+            .withColumn("install_event_date", F.col("install_event_date").cast("date"))
+            for rows in (first, second)]
+    for name, order in [("forward", [0, 1]), ("backward", [1, 0, 0, 1])]:
+        for day in order:
+            incremental.merge_installs(str(tmp_path / name), days[day])
+        got = incremental.read_installs(spark, str(tmp_path / name))
+        assert_same_rows(spark_rows(got), [
+            ("a", 1, "DE", "1", 5, dt.date(2024, 4, 2)), ("b", 1, None, None, None, None),
+            (None, 1, "US", "1", 5, dt.date(2024, 4, 1))])
