@@ -31,26 +31,33 @@ _ANCHOR = np.dtype([("hash", "<u4"), ("row", "<i8"), ("place", "<i8"), ("low", "
 _PLACE = np.dtype([("row", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
 _PIECE = np.dtype([("row", "<i8"), ("doc", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
 _SPAN = np.dtype([("row", "<i8"), ("start", "<i8"), ("end", "<i8")])
+_PER_TEXT = ("row", "doc")
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """First all lowest bytes, then the next; the higher ones compress to nothing."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
 def _pack(records: np.ndarray) -> bytes:
-    """Column by column, first all lowest bytes, then the next; the higher ones compress to nothing."""
-    planes = (
-        np.ascontiguousarray(records[name]).view(np.uint8).reshape(len(records), -1).T.tobytes()
-        for name in records.dtype.names
-    )
-    return zstandard.compress(b"".join(planes))
+    """Column by column; what is the same for a whole text stands once for each run of its records."""
+    first = np.ones(len(records), bool)
+    first[1:] = records["row"][1:] != records["row"][:-1]
+    columns = (_planes(records[name][first] if name in _PER_TEXT else records[name]) for name in records.dtype.names)
+    return zstandard.compress(b"".join([len(records).to_bytes(8, "little"), first.tobytes(), *columns]))
 
 
 def _unpack(values: Iterable[bytes], kind: np.dtype) -> np.ndarray:
     parts = []
     for value in map(zstandard.decompress, values):
-        part = np.empty(len(value) // kind.itemsize, kind)
-        at = 0
+        size = int.from_bytes(value[:8], "little")
+        part, at = np.empty(size, kind), 8 + size
+        run = np.cumsum(np.frombuffer(value, np.uint8, size, 8), dtype=np.int64) - 1
         for name in kind.names:
-            width = kind[name].itemsize
-            planes = np.frombuffer(value, np.uint8, width * len(part), at).reshape(width, -1)
-            part[name] = np.ascontiguousarray(planes.T).view(kind[name]).ravel()
+            count, width = run[-1] + 1 if name in _PER_TEXT else size, kind[name].itemsize
+            planes = np.frombuffer(value, np.uint8, width * count, at).reshape(width, -1)
+            column = np.ascontiguousarray(planes.T).view(kind[name]).ravel()
+            part[name] = column[run] if name in _PER_TEXT else column
             at += planes.size
         parts.append(part)
     return np.concatenate(parts) if parts else np.empty(0, kind)
@@ -104,6 +111,7 @@ def _shared_anchors(shards: int):
         sizes = np.diff(np.r_[first, len(records)])
         several = np.minimum.reduceat(records["row"], first) < np.maximum.reduceat(records["row"], first)
         records = records[np.repeat(several, sizes)]
+        records = records[np.argsort(records["row"], kind="stable")]
         places = _record(_PLACE, **{name: records[name] for name in _PLACE.names})
         return _frame((s, _pack(places[at])) for s, at in _split(places["row"] % shards))
 
@@ -116,6 +124,7 @@ def _pieces(shards: int):
         places = _unpack(rows["records"], _PLACE)
         if not len(places) or not len(texts):
             return pd.DataFrame([], columns=["shard", "records", "text"])
+        places = places[np.lexsort((places["place"], places["row"]))]
         raw = [t.encode() for t in texts["text"]]
         sizes = np.fromiter(map(len, raw), np.int64, len(raw))
         keys = texts["row"].to_numpy()
@@ -148,6 +157,7 @@ def _repeats(shards: int):
         anchor = np.cumsum(sizes) - sizes + high
         nearest, furthest = repeated_stretches(raw, anchor, low, high, pieces["doc"])
         found = np.flatnonzero(furthest >= 0)
+        found = found[np.argsort(pieces["row"][found], kind="stable")]
         spans = _record(
             _SPAN,
             row=pieces["row"][found],
