@@ -68,13 +68,13 @@ def payer_training_rows(clean_installs: DataFrame, clean_revenue: DataFrame, app
 
 def fit_payer_model(training: DataFrame, path: str) -> PipelineModel:
     """Fit a logistic regression of paying on the install features and
-    store it at ``path``."""
+    store it at the new ``path``."""
     stages = _encoder_stages(CATEGORICAL) + [
         VectorAssembler(inputCols=[f"_o_{c}" for c in CATEGORICAL], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                            maxIter=50)]
     model = Pipeline(stages=stages).fit(install_features(training))
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return model
 
 
@@ -108,15 +108,15 @@ def ltv_training_rows(clean_installs: DataFrame, clean_revenue: DataFrame, app_i
                     .alias("horizon_revenue")))
 
 
-def forecast_ltv(rows: DataFrame, train_end, target_start, target_end) -> DataFrame:
-    """Learn horizon revenue from early revenue and network on installs up to
-    ``train_end`` (whose horizon has fully passed), then forecast per network
-    the horizon revenue per install of the target cohort."""
+def forecast_ltv(rows: DataFrame, train_start, train_end, target_start, target_end) -> DataFrame:
+    """Learn horizon revenue from early revenue and network on installs from
+    ``train_start`` to ``train_end`` (whose horizon has fully passed), then
+    forecast per network the horizon revenue per install of the target cohort."""
     feats = rows.withColumn("_f_network_id", _level(F.col("network_id")))
     stages = _encoder_stages(["network_id"]) + [
         VectorAssembler(inputCols=["early_revenue", "_o_network_id"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="horizon_revenue", regParam=0.01)]
-    train = feats.where(F.col("install_event_date") <= F.lit(train_end))
+    train = feats.where(F.col("install_event_date").between(F.lit(train_start), F.lit(train_end)))
     model = Pipeline(stages=stages).fit(train)
     target = feats.where(F.col("install_event_date").between(F.lit(target_start),
                                                              F.lit(target_end)))

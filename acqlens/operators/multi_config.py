@@ -1,10 +1,10 @@
 """Economics for many report settings in one plan.
 
 All settings share one deduplication of each raw table.  Clean installs are
-matched to every setting whose app and window contain them (an equi-join on
-the app plus a range condition on the install day), and per-install-day
-revenue is matched to those (setting, install) pairs and windowed per setting.
-The settings table is broadcast only after its row count is checked.
+matched to every setting whose app and window contain them (each window is
+spread out into its days, so this is an equi-join on app and day), and
+per-install-day revenue is matched to those (setting, install) pairs and
+windowed per setting.  Spark broadcasts the settings if they are small.
 """
 
 from __future__ import annotations
@@ -17,25 +17,15 @@ from acqlens.functions import money as M
 from acqlens.operators import economics
 from acqlens.operators.cohorts import daily_install_revenue
 
-# Settings tables above this many rows are joined without a broadcast.
-MAX_BROADCAST_SETTINGS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def setting_cohorts(clean_installs: DataFrame, settings: DataFrame) -> DataFrame:
     """(config_id, clean install) for every setting whose app and inclusive
     window contain the install."""
-    s = bounded_broadcast(
-        settings.select("config_id", "app_id", "window_start", "window_end"),
-        MAX_BROADCAST_SETTINGS)
+    s = settings.where("window_start <= window_end").select(
+        "config_id", "app_id", "window_start", "window_end",
+        F.explode(F.sequence("window_start", "window_end")).alias("_day"))
     i = clean_installs
-    cond = ((i.client == s.app_id) & i.install_event_date.isNotNull() &
-            (i.install_event_date >= s.window_start) & (i.install_event_date <= s.window_end))
-    return i.join(s, cond).select(
+    return i.join(s, (i.client == s.app_id) & (i.install_event_date == s["_day"])).select(
         "config_id", "window_start", "window_end", "user_install_id", "geo_country_code",
         "client_version", "network_id", "install_event_date")
 
@@ -63,8 +53,7 @@ def headlines(clean_installs: DataFrame, clean_revenue: DataFrame,
     counts 0, NULL sums and NULL ratios."""
     per = economics.totals(setting_bases(clean_installs, clean_revenue, settings),
                            ["config_id"])
-    s = bounded_broadcast(settings.select("config_id", "bid", "cashout_rate"),
-                          MAX_BROADCAST_SETTINGS)
+    s = settings.select("config_id", "bid", "cashout_rate")
     joined = s.join(per, "config_id", "left").select(
         "config_id", "bid", "cashout_rate",
         F.coalesce(F.col("_n"), F.lit(0)).alias("_n"), "_g",
@@ -80,8 +69,6 @@ def network_reports(clean_installs: DataFrame, clean_revenue: DataFrame,
     rows."""
     per = economics.totals(setting_bases(clean_installs, clean_revenue, settings),
                            ["config_id", "network_id"])
-    s = bounded_broadcast(settings.select("config_id", "bid", "cashout_rate"),
-                          MAX_BROADCAST_SETTINGS)
-    joined = per.join(s, "config_id")
+    joined = per.join(settings.select("config_id", "bid", "cashout_rate"), "config_id")
     return joined.select("config_id", "network_id",
                          *economics.segment_metrics(F.col("bid"), F.col("cashout_rate")))

@@ -2,12 +2,12 @@
 
 A shuffle join sends every row of a key to one task.  When one key (a test
 device, say) owns a large share of the rows, that task does that share of the
-work alone.  ``many_to_one_join`` finds the heaviest keys with one partial
-aggregate, spreads their rows over ``fanout`` salt values by a hash of the
-row, and copies only those keys' rows on the other side once per salt value.
-Every other key joins on salt 0.  Each row of the many side still meets
-exactly the rows of the one side it would meet in the plain join, so the
-result is the plain join's result.
+work alone.  ``many_to_one_join`` finds keys with more than a fixed share of
+all rows, spreads their rows over as many salt values as they have such shares,
+and copies only those keys' rows on the other side once per salt value.  Every
+other key joins on salt 0.  Each row of the many side still meets exactly the
+rows of the one side it would meet in the plain join, so the result is the
+plain join's result.
 """
 
 from __future__ import annotations
@@ -17,34 +17,29 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows on the many side is spread out.
-HOT_KEY_ROWS = 2_000_000
-# Salt values per hot key: one hot key is worked on by this many tasks.
-DEFAULT_FANOUT = 64
-# At most this many hot keys are spread (the heaviest first); the list is
-# broadcast, so its size is fixed by this bound, not by the data.
-MAX_HOT_KEYS = 10_000
+# The share of all rows that one task may get of one key.  Fewer than 1 / share
+# keys can have more, so the list of hot keys is small at every input size.
+HOT_SHARE = 0.001
 
-_SALT, _HOT = "_salt", "_hot"
+_SALT, _SALTS = "_salt", "_salts"
 
 
-def hot_keys(many: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Non-NULL keys with at least ``min_rows`` rows, heaviest first, at
-    most ``max_keys`` of them.  Counts are combined map-side, so the
-    shuffle carries one row per key and map task."""
-    counts = (many.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_rows"))
-              .where(F.col("_rows") >= F.lit(min_rows)))
-    return counts.orderBy(F.col("_rows").desc(), F.col(key)).limit(max_keys).select(key)
+def hot_keys(many: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Non-NULL keys with more than ``share`` of all rows, and the number of
+    salt values (``_salts``) that brings each part under it.  Counts are
+    combined map-side, so the shuffle carries one row per key and map task."""
+    part = many.agg(F.count(F.lit(1)) * F.lit(share)).scalar()
+    return (many.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .select(key, F.ceil(F.col("_rows") / part).cast("int").alias(_SALTS))
+            .where(F.col(_SALTS) > 1))
 
 
 def many_to_one_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner",
                      salt_columns: Sequence[str] | None = None,
-                     min_rows: int = HOT_KEY_ROWS, fanout: int = DEFAULT_FANOUT,
-                     max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                     share: float = HOT_SHARE) -> DataFrame:
     """``many.join(one, key, how)`` for ``how`` in inner or left, with the
-    rows of hot keys spread over ``fanout`` tasks.
+    rows of hot keys spread over several tasks.
 
     ``salt_columns`` (default: every column of ``many``) choose a row's salt
     through a hash, so the salt is the same when a task is rerun.  NULL keys
@@ -52,15 +47,14 @@ def many_to_one_join(many: DataFrame, one: DataFrame, key: str, how: str = "inne
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     columns = list(salt_columns or many.columns)
-    hot = F.broadcast(hot_keys(many, key, min_rows, max_keys).withColumn(_HOT, F.lit(True)))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(fanout))
+    hot = F.broadcast(hot_keys(many, key, share))
+    salts = F.when(F.col(key).isNull(), F.lit(round(1 / share))) \
+        .otherwise(F.coalesce(F.col(_SALTS), F.lit(1)))
     salted_many = (many.join(hot, key, "left")
-                   .withColumn(_SALT, F.when(F.col(_HOT) | F.col(key).isNull(), spread)
-                               .otherwise(F.lit(0)))
-                   .drop(_HOT))
-    copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(fanout - 1))) \
-        .otherwise(F.array(F.lit(0)))
+                   .withColumn(_SALT, F.pmod(F.xxhash64(*columns), salts).cast("int"))
+                   .drop(_SALTS))
+    copies = F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)
     salted_one = (one.join(hot, key, "left")
                   .withColumn(_SALT, F.explode(copies))
-                  .drop(_HOT))
+                  .drop(_SALTS))
     return salted_many.join(salted_one, [key, _SALT], how).drop(_SALT)

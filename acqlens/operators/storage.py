@@ -1,10 +1,10 @@
-"""Stored tables: replace-on-write sinks, join-ready layouts, day
-partitions, CSV extracts and keyed upserts.
+"""Stored tables: whole tables, join-ready layouts, day partitions, CSV
+extracts and keyed upserts.
 
 Tables are Parquet folders under a path the caller names, normally inside the
-shared folder of :mod:`acqlens.session`.  Whole tables are replaced when they
-are written again; keyed upserts only ever add files, and readers pick the row
-to use per key.  Either way reruns are idempotent.
+shared folder of :mod:`acqlens.session`.  Nothing stored is ever deleted: a
+whole table goes to a new path, and writing to one that holds data fails; keyed
+upserts only add files, and readers pick the row to use per key.
 """
 
 from __future__ import annotations
@@ -23,32 +23,28 @@ VERSION = "_version"
 
 
 def materialize(df: DataFrame, path: str, name: str = "rows") -> tuple[DataFrame, int]:
-    """Replace the table at ``path`` with ``df``; return the stored table
-    and the row count observed on the write itself."""
+    """Store ``df`` at the new ``path``; return the stored table and the row
+    count observed on the write itself."""
     obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
 
 def store_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
-    """Store ``df`` as a table bucketed and sorted by ``key``, replacing an
-    earlier table of that name.  Two tables bucketed alike on the join key
-    join without an exchange."""
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    """Store ``df`` as a new table bucketed and sorted by ``key``.  Two tables
+    bucketed alike on the join key join without an exchange."""
+    (df.write.bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 
 
-def store_by_day(df: DataFrame, path: str, day: str, files_per_day: int = 8) -> None:
-    """Store ``df`` partitioned by ``day`` (NULL days in their own
-    partition), replacing earlier contents.
+def store_by_day(df: DataFrame, path: str, day: str) -> None:
+    """Store ``df`` at the new ``path``, partitioned by ``day`` (NULL days in
+    their own partition).
 
-    Rows are shuffled on the day plus a hash of the whole row taken modulo
-    ``files_per_day``, so one busy day is written by several tasks instead of
-    one, while each day still gets at most ``files_per_day`` files."""
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day))
-    (df.repartition(F.col(day), spread)
-     .write.mode("overwrite").partitionBy(day).parquet(path))
+    Rows are brought together by day and then rebalanced by size: a busy day is
+    written by as many tasks as it needs, and quiet days share one."""
+    df.hint("rebalance", day).write.partitionBy(day).parquet(path)
 
 
 def read_days(spark: SparkSession, path: str, day: str, schema, start: date,
@@ -66,11 +62,11 @@ def read_all_days(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header: dates as YYYY-MM-DD, numbers
-    in plain decimal text, white space kept, NULL as an empty field and an
-    empty text as a quoted empty field."""
+    """Write ``df`` as CSV files with a header to the new ``path``: dates as
+    YYYY-MM-DD, numbers in plain decimal text, white space kept, NULL as an
+    empty field and an empty text as a quoted empty field."""
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    (text.write.mode("overwrite").option("header", True)
+    (text.write.option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 

@@ -36,7 +36,7 @@ def stage_by_day(lines: DataFrame, layout, path: str) -> DataFrame:
     """Type delivered lines once and store them by delivery day, so that
     each day is then read from its own partition."""
     typed = parse_lines(lines, layout).withColumn("_day", delivery_day(F.col("source_file")))
-    typed.write.mode("overwrite").partitionBy("_day").parquet(path)
+    typed.write.partitionBy("_day").parquet(path)
     return typed.sparkSession.read.parquet(path)
 
 
@@ -78,8 +78,8 @@ def upsert_by_day(lines: DataFrame, layout, table: str, merge, staging: str) ->
 
 def refresh_base(spark: SparkSession, installs_table: str, revenue_table: str,
                  base_table: str, cfg: ReportConfig) -> DataFrame:
-    """Rebuild the stored base from the maintained clean tables (an absent
-    table is empty)."""
+    """Store the base of the maintained clean tables (an absent table is
+    empty) at the new path ``base_table``."""
     installs, revenue = read_installs(spark, installs_table), read_revenue(spark, revenue_table)
     base, _ = storage.materialize(model.analysis_base(installs, revenue, cfg), base_table,
                                   "analysis_base")
@@ -89,16 +89,18 @@ def refresh_base(spark: SparkSession, installs_table: str, revenue_table: str,
 def incremental_base(spark: SparkSession, install_lines: DataFrame,
                      revenue_lines: DataFrame, root: str, cfg: ReportConfig) -> DataFrame:
     """Apply every delivery day of both feeds in day order to the clean
-    tables under ``root`` and refresh the stored base after each day."""
+    tables under ``root`` and store the base after each day, beside those of
+    earlier days.  Returns the last one."""
     installs_table, revenue_table = f"{root}/installs_clean", f"{root}/revenue_clean"
-    base_table = f"{root}/analysis_base"
+    bases = f"{root}/analysis_base"
     install_days, revenue_days = set(delivery_days(install_lines)), set(delivery_days(revenue_lines))
     staged_installs = stage_by_day(install_lines, INSTALL_LAYOUT, f"{root}/_installs_by_day")
     staged_revenue = stage_by_day(revenue_lines, REVENUE_LAYOUT, f"{root}/_revenue_by_day")
+    base = refresh_base(spark, installs_table, revenue_table, f"{bases}/before", cfg)
     for day in sorted(install_days | revenue_days):
         if day in install_days:
             merge_installs(installs_table, typed_day(staged_installs, day))
         if day in revenue_days:
             merge_revenue(revenue_table, typed_day(staged_revenue, day))
-        refresh_base(spark, installs_table, revenue_table, base_table, cfg)
-    return spark.read.parquet(base_table)
+        base = refresh_base(spark, installs_table, revenue_table, f"{bases}/{day}", cfg)
+    return base

@@ -390,19 +390,20 @@ def partitioned_clean_installs(spark: SparkSession, folder: str) -> DataFrame:
                              DEFAULT_CONFIG.window_start, DEFAULT_CONFIG.window_end)
 
 
-JOIN_LAYOUT_BUCKETS = 16
+ROWS_PER_BUCKET = 5_000_000
 
 
 def join_key_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Store both raw tables bucketed and sorted by install id; return the
-    stored revenue table."""
+    """Store both raw tables bucketed and sorted by install id, in as many
+    buckets as the revenue rows need; return the stored revenue table."""
     root = fresh_folder(spark, "join-layout")
     suffix = root.rsplit("-", 1)[-1]
+    revenue = catalog.revenue_raw(spark, folder)
+    buckets = 8 + revenue.count() // ROWS_PER_BUCKET
     storage.store_bucketed(catalog.installs_raw(spark, folder), f"installs_by_install_{suffix}",
-                           f"{root}/installs", "user_install_id", JOIN_LAYOUT_BUCKETS)
-    return storage.store_bucketed(catalog.revenue_raw(spark, folder),
-                                  f"revenue_by_install_{suffix}", f"{root}/revenue",
-                                  "user_install_id", JOIN_LAYOUT_BUCKETS)
+                           f"{root}/installs", "user_install_id", buckets)
+    return storage.store_bucketed(revenue, f"revenue_by_install_{suffix}", f"{root}/revenue",
+                                  "user_install_id", buckets)
 
 
 def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,7 +486,8 @@ def ltv_forecast_by_network(spark: SparkSession, folder: str) -> DataFrame:
     from datetime import date
     installs, revenue = _clean(spark, folder)
     rows = learning.ltv_training_rows(installs, revenue, DEFAULT_CONFIG.app_id)
-    return learning.forecast_ltv(rows, date(2024, 3, 31), date(2024, 6, 1), date(2024, 6, 30))
+    return learning.forecast_ltv(rows, date(2024, 1, 1), date(2024, 3, 31),
+                                 date(2024, 6, 1), date(2024, 6, 30))
 
 
 def kmeans_network_segments(spark: SparkSession, folder: str) -> DataFrame:

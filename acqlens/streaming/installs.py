@@ -104,17 +104,22 @@ def _numbered(batch: DataFrame, columns) -> DataFrame:
 
 def run_line_ingest(spark: SparkSession, folder: str, layout, table: str,
                     checkpoint: str) -> None:
-    """Store every delivered line exactly once, typed, at ``table``.  Each
-    micro-batch is written to its own folder keyed by batch id and replaces
-    it when replayed, so no line is lost or stored twice across restarts."""
+    """Add every delivered line, typed, to ``table``.  A micro-batch that is
+    replayed after a restart adds its lines again as their next version;
+    :func:`read_ingested_lines` returns each line once."""
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        typed = parse_lines(_numbered(batch, layout.columns), layout)
-        typed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        storage.replace_by_key(parse_lines(_numbered(batch, layout.columns), layout), table)
         batch.unpersist()
     _run(read_delivered_stream(spark, folder, layout.columns), checkpoint, store, "append")
 
 
+def read_ingested_lines(spark: SparkSession, table: str) -> DataFrame:
+    """Every line that :func:`run_line_ingest` stored, once."""
+    schema = spark.read.parquet(table).drop(storage.VERSION).schema
+    return storage.read_latest(spark, table, ["source_file", "line_no"], schema)
+
+
 def run_install_upsert(spark: SparkSession, folder: str, layout, table: str,
                        checkpoint: str) -> None:
     """Merge delivered install files into the clean installs table as they

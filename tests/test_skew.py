@@ -19,15 +19,15 @@ def _tables(spark):
 
 def test_hot_keys_finds_keys_over_the_threshold(spark):
     many, _ = _tables(spark)
-    assert [r.k for r in hot_keys(many, "k", min_rows=50).collect()] == ["hot"]
-    assert hot_keys(many, "k", min_rows=10_000).count() == 0
+    assert [r.k for r in hot_keys(many, "k", share=0.1).collect()] == ["hot"]
+    assert hot_keys(many, "k", share=0.9).count() == 0
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_plain_join(spark, how):
     many, one = _tables(spark)
     plain = many.join(one, "k", how)
-    salted = many_to_one_join(many, one, "k", how, min_rows=50, fanout=8)
+    salted = many_to_one_join(many, one, "k", how, share=0.1)
     assert salted.columns == plain.columns
     assert_same_rows(spark_rows(salted), spark_rows(plain))
 
@@ -37,7 +37,7 @@ def test_hot_key_rows_are_spread_over_several_tasks(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         many, one = _tables(spark)
-        salted = many_to_one_join(many, one, "k", "inner", min_rows=50, fanout=8)
+        salted = many_to_one_join(many, one, "k", "inner", share=0.1)
         tasks = (salted.where(F.col("k") == "hot")
                  .select(F.spark_partition_id().alias("p")).distinct().count())
         plain_tasks = (many.join(one, "k").where(F.col("k") == "hot")
@@ -61,7 +61,7 @@ def test_salted_join_on_the_revenue_feed_with_its_test_device(spark, data_root):
     folder = f"{data_root}/sf0.01"
     revenue = catalog.revenue_raw(spark, folder).where(F.col("user_install_id").isNotNull())
     seen = install_first_seen(catalog.installs_raw(spark, folder))
-    assert hot_keys(revenue, "user_install_id", min_rows=200).count() >= 1
-    salted = many_to_one_join(revenue, seen, "user_install_id", "left", min_rows=200, fanout=16)
+    assert hot_keys(revenue, "user_install_id", share=0.01).count() >= 1
+    salted = many_to_one_join(revenue, seen, "user_install_id", "left", share=0.01)
     plain = revenue.join(seen, "user_install_id", "left")
     assert_same_rows(spark_rows(salted), spark_rows(plain))

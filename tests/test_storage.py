@@ -35,23 +35,22 @@ def _rows():
 def test_store_by_day_round_trip_keeps_every_row(spark):
     df = spark.createDataFrame(_rows(), SCHEMA)
     path = fresh_folder(spark, "by-day-test")
-    storage.store_by_day(df, path, "day", files_per_day=4)
+    storage.store_by_day(df, path, "day")
     back = storage.read_all_days(spark, path, SCHEMA)
     assert_same_rows(spark_rows(back), _rows())
 
 
-def test_store_by_day_spreads_a_busy_day_over_bounded_files(spark):
-    # Small inputs are merged into one task by adaptive coalescing; turn it
-    # off so the spread a large day would get is visible here.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_store_by_day_spreads_a_busy_day_over_several_tasks(spark):
+    # With so small a target size, this day is as heavy as a large one is otherwise.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     try:
         df = spark.createDataFrame(_rows(), SCHEMA)
         path = fresh_folder(spark, "by-day-files")
-        storage.store_by_day(df, path, "day", files_per_day=4)
+        storage.store_by_day(df.repartition(8), path, "day")
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     busy = [f for f in os.listdir(f"{path}/day=2024-04-02") if f.endswith(".parquet")]
-    assert 1 < len(busy) <= 4
+    assert len(busy) > 1
 
 
 def test_read_days_returns_only_the_window(spark):
