@@ -78,6 +78,17 @@ def find_anchors(raw: bytes, counts: np.ndarray) -> Anchors:
     )
 
 
+def stretch_keys(raw: bytes, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits, as two numbers, that stand for the LENGTH bytes from each start."""
+    words = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
+    one, two = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint64)
+    for at in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        word = words[start + at]
+        one = _mix(one + word)
+        two = _mix((two ^ word) * np.uint64(0x9E3779B97F4A7C15))
+    return one, two
+
+
 def _range_minimum(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Smallest value from first to last, both included, for many ranges."""
     levels = [values]

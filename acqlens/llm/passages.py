@@ -5,6 +5,11 @@ exchange carries only hashes and finds the anchors that several documents have.
 The text around those is then sent to shards, where its suffixes are sorted by
 induction and repeated stretches are found.  Exchanges spill to disk, and the
 number of shards follows the amount of text, so each fits in a task's memory.
+
+An anchor that very many records share would still fill one shard.  Stretches
+around such anchors stay with their texts: each shard of texts names the
+smallest document it has for every distinct stretch, these are compared over all
+shards, and what came earlier elsewhere is sent back.
 """
 
 from __future__ import annotations
@@ -18,12 +23,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acqlens.llm.anchors import LENGTH, find_anchors, repeated_stretches
-from acqlens.llm.batches import gather_runs, text_slices
+from acqlens.llm.anchors import LENGTH, Anchors, find_anchors, repeated_stretches, stretch_keys
+from acqlens.llm.batches import SLICE_BYTES, gather_runs, text_slices
 from acqlens.llm.suffixes import covered
 from acqlens.llm.text import read_documents, whole_text
 
 SHARD_BYTES = 8_000_000  # text per shard, about
+FREQUENT = 100_000  # records of one anchor, about, from which they are not gathered in one shard
+_SAMPLED = 1_000  # records that a sample has of an anchor with FREQUENT ones, about
+_BLOCK = 4_000  # bytes that are sampled together
 _LAST = np.int64(2**63 - 1)  # stands for a missing id
 
 # Several records of numbers in one binary value, so that Spark moves few rows.
@@ -32,6 +40,8 @@ _PLACE = np.dtype([("row", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1
 _PIECE = np.dtype([("row", "<i8"), ("doc", "<i8"), ("place", "<i8"), ("low", "u1"), ("high", "u1")])
 _SPAN = np.dtype([("row", "<i8"), ("start", "<i8"), ("end", "<i8")])
 _PER_TEXT = ("row", "doc")
+# A stretch in a shard of texts (home): its smallest document there, and whether others there have it too.
+_HOLDER = np.dtype([("one", "<u8"), ("two", "<u8"), ("doc", "<i8"), ("several", "?"), ("home", "<i4")])
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -83,11 +93,40 @@ def _record(kind: np.dtype, **columns: np.ndarray) -> np.ndarray:
     return out
 
 
-def _anchor_hashes(shards: int):
+def _sampled_anchors(share: float):
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            raw = "".join(batch.column("text").to_pylist()).encode()
+            chance = np.random.default_rng(batch.column("row")[0].as_py() % 2**63)
+            chosen = np.flatnonzero(chance.random(-(-len(raw) // _BLOCK)) < share) * _BLOCK
+            blocks = [raw[at : at + _BLOCK] for at in chosen.tolist()]
+            found = find_anchors(b"".join(blocks), np.fromiter(map(len, blocks), np.int64, len(blocks)))
+            hashes, counts = np.unique(found.hash, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+
+    return count
+
+
+def frequent_anchors(rows: DataFrame, most: int = FREQUENT) -> np.ndarray:
+    """Hashes of the anchors with more than about `most` records, estimated from a sample.
+
+    Which ones are found decides only where their text is compared, not the
+    result.  There is at most one for each `most` / 2 records of the input.
+    """
+    share = min(1.0, _SAMPLED / most)
+    counts = rows.mapInArrow(_sampled_anchors(share), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") > share * most / 2).select("hash").collect()
+    return np.sort(np.array([r.hash for r in found], np.int64).view(np.uint64))
+
+
+def _anchor_hashes(shards: int, frequent: np.ndarray):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts = [t.encode() for t in batch.column("text").to_pylist()]
             found = find_anchors(b"".join(texts), np.fromiter(map(len, texts), np.int64, len(texts)))
+            if len(frequent):
+                rare = ~np.isin(found.hash, frequent)
+                found = Anchors(found.hash[rare], found.text[rare], found.place[rare], found.low[rare], found.high[rare])
             row = batch.column("row").to_numpy()[found.text]
             shard = (found.hash % np.uint64(shards)).astype(np.int64)
             # A shard has few enough anchors for half a hash; a chance match costs only a comparison.
@@ -169,6 +208,92 @@ def _repeats(shards: int):
     return compare
 
 
+def _frequent_stretches(
+    texts: pd.DataFrame, frequent: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretches around frequent anchors, some texts at a time: the text's number, the start and the key."""
+    raw = [t.encode() for t in texts["text"]]
+    sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+    slices = np.cumsum(sizes) // SLICE_BYTES
+    for part in np.split(np.arange(len(raw)), np.flatnonzero(np.diff(slices)) + 1):
+        joined = b"".join(raw[i] for i in part)
+        found = find_anchors(joined, sizes[part])
+        at = np.flatnonzero(np.isin(found.hash, frequent))
+        if len(at):
+            count = found.high[at] - found.low[at] + 1
+            start, text = gather_runs(found.place[at] - found.high[at], count), np.repeat(found.text[at], count)
+            before = np.cumsum(sizes[part]) - sizes[part]
+            yield part[text], start, *stretch_keys(joined, before[text] + start)
+
+
+def _by_stretch(holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Holders in order of stretch and document, and where each stretch begins."""
+    holders = holders[np.lexsort((holders["doc"], holders["two"], holders["one"]))]
+    opens = np.ones(len(holders), bool)
+    opens[1:] = (holders["one"][1:] != holders["one"][:-1]) | (holders["two"][1:] != holders["two"][:-1])
+    return holders, np.flatnonzero(opens)
+
+
+def _unite(holders: np.ndarray) -> np.ndarray:
+    """One holder for each stretch."""
+    holders, first = _by_stretch(holders)
+    if not len(holders):
+        return holders
+    last = np.r_[first[1:], len(holders)] - 1
+    several = np.logical_or.reduceat(holders["several"], first) | (holders["doc"][last] > holders["doc"][first])
+    holders = holders[first]
+    holders["several"] = several
+    return holders
+
+
+def _holders(shards: int, frequent: np.ndarray):
+    def find(texts: pd.DataFrame) -> pd.DataFrame:
+        """The smallest document here for each stretch around a frequent anchor, by the shard of the stretch."""
+        doc, home = texts["doc"].to_numpy(), np.int32(texts["shard"].iloc[0])
+        parts = [np.empty(0, _HOLDER)]
+        for text, _, one, two in _frequent_stretches(texts, frequent):
+            parts.append(_unite(_record(_HOLDER, one=one, two=two, doc=doc[text], several=False, home=home)))
+        holders = _unite(np.concatenate(parts))
+        shard = (holders["one"] % np.uint64(shards)).astype(np.int64)
+        return _frame((s, holders[at].tobytes()) for s, at in _split(shard))
+
+    return find
+
+
+def _earlier(rows: pd.DataFrame) -> pd.DataFrame:
+    """The smallest document of each stretch, for the shards of texts where a later one has it."""
+    holders, first = _by_stretch(np.frombuffer(b"".join(rows["records"]), _HOLDER))
+    smallest = np.repeat(holders["doc"][first], np.diff(np.r_[first, len(holders)]))
+    later = holders["several"] | (holders["doc"] > smallest)
+    holders["doc"] = smallest
+    holders = holders[later]
+    return _frame((s, holders[at].tobytes()) for s, at in _split(holders["home"]))
+
+
+def _frequent_repeats(shards: int, frequent: np.ndarray):
+    def compare(texts: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        """Spans to remove around frequent anchors, by the shard of their text."""
+        if not len(rows):
+            return _frame([])
+        known = np.frombuffer(b"".join(rows["records"]), _HOLDER)
+        known = known[np.argsort(known["one"])]
+        doc, row = texts["doc"].to_numpy(), texts["row"].to_numpy()
+        parts = [np.empty(0, _SPAN)]
+        for text, start, one, two in _frequent_stretches(texts, frequent):
+            held = known[np.minimum(np.searchsorted(known["one"], one), len(known) - 1)]
+            hit = (held["one"] == one) & (held["two"] == two) & (doc[text] > held["doc"])
+            text, start = text[hit], start[hit]
+            if len(text):
+                opens = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)])
+                last = np.r_[opens[1:], len(text)] - 1
+                parts.append(_record(_SPAN, row=row[text[opens]], start=start[opens], end=start[last] + LENGTH))
+        spans = np.concatenate(parts)
+        spans = spans[np.argsort(spans["row"], kind="stable")]
+        return _frame((s, _pack(spans[at])) for s, at in _split(spans["row"] % shards))
+
+    return compare
+
+
 def _trim(texts: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     """Unite each text's spans and take them out."""
     spans = _unpack(rows["records"], _SPAN)
@@ -187,7 +312,9 @@ def _trim(texts: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, shard_bytes: int = SHARD_BYTES, frequent_from: int = FREQUENT
+) -> DataFrame:
     """Take out each byte that lies in a 50-byte stretch that an earlier document has.
 
     Documents are in order of their ids, and stretches are judged on the texts
@@ -208,10 +335,17 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
     )
     texts = rows.withColumn("shard", F.pmod("row", F.lit(shards)).cast("int")).groupBy("shard")
     records = "shard int, records binary"
-    anchors = rows.mapInArrow(_anchor_hashes(shards), records)
+    frequent = frequent_anchors(rows, frequent_from)
+    anchors = rows.mapInArrow(_anchor_hashes(shards, frequent), records)
     shared = anchors.groupBy("shard").applyInPandas(_shared_anchors(shards), records)
     pieces = texts.cogroup(shared.groupBy("shard")).applyInPandas(_pieces(shards), f"{records}, text binary")
     spans = pieces.groupBy("shard").applyInPandas(_repeats(shards), records)
+    if len(frequent):
+        holders = texts.applyInPandas(_holders(shards, frequent), records)
+        earlier = holders.groupBy("shard").applyInPandas(_earlier, records)
+        spans = spans.union(
+            texts.cogroup(earlier.groupBy("shard")).applyInPandas(_frequent_repeats(shards, frequent), records)
+        )
     left = texts.cogroup(spans.groupBy("shard")).applyInPandas(
         _trim, "doc long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -147,8 +147,7 @@ def test_near_copies(docs):
     assert all(r.n_shingles == len(sets[r.doc_id]) for r in got)
 
 
-def test_repeated_passages(docs):
-    texts = [(i, t.encode()[:6000]) for i, t in _texts(docs) if i is not None]
+def _without_repeats(texts):
     first = {}
     for i, raw in sorted(texts):
         for p in range(len(raw) - 49):
@@ -157,11 +156,37 @@ def test_repeated_passages(docs):
     for i, raw in texts:
         gone = {p + k for p in range(len(raw) - 49) if first[raw[p : p + 50]] < i for k in range(50)}
         want.append((i, len(raw), len(gone), bytes(b for p, b in enumerate(raw) if p not in gone)))
+    return sorted(want)
+
+
+def test_repeated_passages(docs):
+    texts = [(i, t.encode()[:6000]) for i, t in _texts(docs) if i is not None]
+    want = _without_repeats(texts)
     cut = docs.sparkSession.createDataFrame([(i, raw.decode(errors="ignore")) for i, raw in texts], "doc_id long, text string")
     if any(len(raw.decode(errors="ignore").encode()) != len(raw) for _, raw in texts):
         pytest.skip("the cut fell inside a character")
     got = passages.remove_repeated_passages(cut).select("doc_id", "n_bytes", "n_removed", "kept").collect()
-    assert sorted((r[0], r[1], r[2], bytes(r[3])) for r in got) == sorted(want)
+    assert sorted((r[0], r[1], r[2], bytes(r[3])) for r in got) == want
+
+
+def test_very_common_passages_are_not_gathered_in_one_shard(spark):
+    # Made-up texts: most share a passage between words of their own, and some are exact copies.
+    chance = np.random.default_rng(5)
+    words = [f"{w:x}" for w in chance.integers(1 << 12, 1 << 30, 3000)]
+    passage = " ".join(words[:60])
+    own = [" ".join(chance.choice(words, 30)) for _ in range(400)]
+    texts = [(i, own[i // 3 * 3 if i % 4 else i] + (f" {passage} " if i % 5 else " ") + own[-i]) for i in range(400)]
+    docs = spark.createDataFrame(texts + [(i + 400, texts[7][1]) for i in range(200)], "doc_id long, text string")
+    rows = docs.select(F.col("doc_id").alias("row"), "text")
+    frequent = passages.frequent_anchors(rows, 50)
+    gathered = rows.repartition(3).mapInArrow(passages._anchor_hashes(8, frequent), "shard int, records binary").collect()
+    sizes = collections.Counter(
+        (r.shard, int(h)) for r in gathered for h in passages._unpack([r.records], passages._ANCHOR)["hash"]
+    )
+    assert len(frequent) and 1 < max(sizes.values()) <= 50
+    got = passages.remove_repeated_passages(docs, 20_000, 50).select("doc_id", "n_bytes", "n_removed", "kept").collect()
+    want = _without_repeats([(r.doc_id, r.text.encode()) for r in docs.collect()])
+    assert sorted((r[0], r[1], r[2], bytes(r[3])) for r in got) == want
 
 
 def test_held_out_languages_and_quality(spark, data_root):
