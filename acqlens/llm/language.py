@@ -9,6 +9,7 @@ documents walk through them side by side.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -23,22 +24,20 @@ UNKNOWN = "und"
 SAMPLE_CHARACTERS = 20_000  # labelled text per language that is learned
 SAMPLE_SHARE = 1_000  # of each sampled document, so that many documents take part
 PIECE = 400  # characters that one walk covers
-LETTERS = 46  # most frequent letters that are told apart
+TRIES = 100  # random places tried for a state before the table grows
 
 
 class Alphabet:
-    """Characters as small numbers: 0 between words, 1 for rare letters."""
+    """Characters as numbers: 0 between words, 1 for letters that none of the texts has."""
 
-    def __init__(self, texts: Iterable[str], letters: int = LETTERS):
+    def __init__(self, texts: Iterable[str]):
         code = np.frombuffer("".join(texts).lower().encode("utf-32-le", "replace"), np.uint32)
-        values, counts = np.unique(code, return_counts=True)
-        self._letter = np.zeros(0x110000, np.uint8)
+        self._letter = np.zeros(0x110000, np.int32)
         self._letter[[c for c in range(0x110000) if chr(c).isalpha()]] = 1
-        known = self._letter[values] > 0
-        values, counts = values[known], counts[known]
-        common = values[np.argsort(-counts, kind="stable")[:letters]]
-        self._letter[common] = np.arange(2, 2 + len(common))
-        self.size = 2 + len(common)
+        values = np.unique(code)
+        values = values[self._letter[values] > 0]
+        self._letter[values] = np.arange(2, 2 + len(values))
+        self.size = 2 + len(values)
 
     def number(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all texts one after another, without doubled gaps, and each text's count."""
@@ -50,34 +49,64 @@ class Alphabet:
         return numbers[keep], np.bincount(owner[keep], minlength=len(texts))
 
 
-def suffix_automaton(numbers: np.ndarray, alphabet: int) -> np.ndarray:
-    """Transitions of the smallest automaton that accepts every substring; -1 where there is none."""
-    moves = [[-1] * alphabet]
+def suffix_automaton(numbers: np.ndarray) -> list[dict[int, int]]:
+    """Transitions of the smallest automaton that accepts every substring, for each state."""
+    moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in numbers.tolist():
         new = len(moves)
-        moves.append([-1] * alphabet)
+        moves.append({})
         length.append(length[last] + 1)
         link.append(0)
         at = last
-        while at >= 0 and moves[at][symbol] < 0:
+        while at >= 0 and symbol not in moves[at]:
             moves[at][symbol] = new
             at = link[at]
         if at >= 0:
             target = moves[at][symbol]
             if length[target] != length[at] + 1:
                 copy = len(moves)
-                moves.append(moves[target][:])
+                moves.append(moves[target].copy())
                 length.append(length[at] + 1)
                 link.append(link[target])
                 link[target] = copy
-                while at >= 0 and moves[at][symbol] == target:
+                while at >= 0 and moves[at].get(symbol) == target:
                     moves[at][symbol] = copy
                     at = link[at]
                 target = copy
             link[new] = target
         last = new
-    return np.array(moves, np.int32)
+    return moves
+
+
+def interleave(moves: list[dict[int, int]], alphabet: int) -> tuple[np.ndarray, int]:
+    """Lay the states' transitions into each other's gaps, so that large alphabets take little room.
+
+    Each state gets a place of its own.  The entry at a state's place plus a
+    symbol has the place of the state it belongs to in its upper half, and that
+    of the next state in the lower.  Returns the entries and the first state's place.
+    """
+    chance = random.Random(1)
+    room = 4 * sum(map(len, moves)) + len(moves)
+    taken, places = bytearray(room + alphabet), [0] * len(moves)
+    used = set()
+    for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+        for _ in range(TRIES):
+            place = chance.randrange(room)
+            if place not in used and not any(taken[place + symbol] for symbol in moves[state]):
+                break
+        else:
+            place = len(taken)
+            taken.extend(bytes(alphabet))
+        used.add(place)
+        places[state] = place
+        for symbol in moves[state]:
+            taken[place + symbol] = 1
+    table = np.full(len(taken), -1, np.int64)
+    for place, own in zip(places, moves, strict=True):
+        for symbol, following in own.items():
+            table[place + symbol] = place << 32 | places[following]
+    return table, places[0]
 
 
 class LanguageModel:
@@ -86,26 +115,21 @@ class LanguageModel:
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         self._alphabet = Alphabet(samples.values())
-        size = self._alphabet.size
-        tables, self._roots, offset = [], [], 0
+        self._tables = []
         for language in self.languages:
             numbers, _ = self._alphabet.number([samples[language]])
-            moves = suffix_automaton(numbers, size)
-            # Where no phrase goes on, a new one starts from the root; the
-            # lowest bit counts it.
-            ends = moves < 0
-            restart = np.maximum(np.broadcast_to(moves[0], moves.shape), 0)
-            tables.append((np.where(ends, restart, moves) + offset) * size * 2 + ends)
-            self._roots.append(offset * size)
-            offset += len(moves)
-        self._table = np.concatenate(tables).astype(np.int32).ravel() if tables else np.empty(0, np.int32)
+            table, root = interleave(suffix_automaton(numbers), self._alphabet.size)
+            # Where no phrase goes on, a new one starts from the root.
+            first = table[root : root + self._alphabet.size]
+            restart = np.where(first >> 32 == root, first & 0xFFFFFFFF, root)
+            self._tables.append((table, root, restart))
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each language needs for each text, and the texts' letters and gaps."""
         numbers, counts = self._alphabet.number(texts)
         # Every text is cut into pieces of equal length, so that none waits for a long one.
         pieces = -(-counts // PIECE)
-        padded = np.zeros(int(pieces.sum()) * PIECE, np.uint8)
+        padded = np.zeros(int(pieces.sum()) * PIECE, np.int32)
         ends = np.cumsum(counts)
         shift = (np.cumsum(pieces) - pieces) * PIECE - (ends - counts)
         padded[np.arange(len(numbers)) + np.repeat(shift, counts)] = numbers
@@ -116,16 +140,18 @@ class LanguageModel:
         order = np.argsort(-left, kind="stable")  # pieces that end early leave from the back
         by_step, left, owner = by_step[:, order], left[order], owner[order]
         alive = np.searchsorted(-left, -np.arange(PIECE), side="left")
-        for k, root in enumerate(self._roots):
-            state = np.full(len(owner), root, np.int32)
+        for k, (table, root, restart) in enumerate(self._tables):
+            state = np.full(len(owner), root, np.int64)
             count = np.ones(len(owner), np.int32)
             for step in range(PIECE):
                 n = alive[step]
                 if not n:
                     break
-                move = self._table[state[:n] + by_step[step, :n]]
-                count[:n] += move & 1
-                state[:n] = move >> 1
+                symbol = by_step[step, :n]
+                move = table[state[:n] + symbol]
+                ends = move >> 32 != state[:n]
+                count[:n] += ends
+                state[:n] = np.where(ends, restart[symbol], move & 0xFFFFFFFF)
             totals[k] = np.bincount(owner, weights=count, minlength=len(texts))
         return totals, counts
 

@@ -189,6 +189,18 @@ def test_very_common_passages_are_not_gathered_in_one_shard(spark):
     assert sorted((r[0], r[1], r[2], bytes(r[3])) for r in got) == want
 
 
+def test_scripts_with_many_letters_are_told_apart():
+    # Made-up words in the letters of each script; the two with the most letters share one script.
+    chance = np.random.default_rng(3)
+    scripts = {"el": (0x3B1, 24), "en": (0x61, 26), "ru": (0x430, 32), "x1": (0x4E00, 1500), "x2": (0x5800, 1500)}
+    texts = {}
+    for name, (start, count) in scripts.items():
+        words = ["".join(map(chr, start + chance.integers(0, count, 4))) for _ in range(800)]
+        texts[name] = [" ".join(chance.choice(words, 2000)), " ".join(chance.choice(words, 50))]
+    model = language.LanguageModel({name: learned for name, (learned, _) in texts.items()})
+    assert model.predict([new for _, new in texts.values()])[0] == list(scripts)
+
+
 def test_held_out_languages_and_quality(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
