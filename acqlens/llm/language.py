@@ -173,10 +173,10 @@ def learn_languages(labelled: DataFrame, characters: int = SAMPLE_CHARACTERS, sh
     """Learn from a bounded sample of documents with a language.
 
     About `characters` characters of each language are brought to the driver,
-    at most `share` from the start of any document.  Which documents take part
-    depends on a hash of their ids, so reruns agree.
+    at most `share` from the start of any document, however short it is.  Which
+    documents take part depends on a hash of their ids, so reruns agree.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") >= 50))
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     sizes = usable.groupBy("lang").agg(F.sum(F.least(F.length("text"), F.lit(share))).alias("available"))
     spot = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1_000_000)) / F.lit(1_000_000.0)
     sample = (

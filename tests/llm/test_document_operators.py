@@ -201,6 +201,13 @@ def test_scripts_with_many_letters_are_told_apart():
     assert model.predict([new for _, new in texts.values()])[0] == list(scripts)
 
 
+def test_languages_with_only_short_texts_are_learned(spark):
+    rows = [(i, "the river runs past the old mill and on to the sea " * 3, "en") for i in range(20)]
+    rows += [(i, "joki virtaa vanhan myllyn ohi", "fi") for i in range(20, 40)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict(["vanhan myllyn joki", "the old river"])[0] == ["fi", "en"]
+
+
 def test_held_out_languages_and_quality(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
