@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acqlens.llm.stored import store
 from acqlens.llm.text import WHITE_SPACE, read_documents, whole_text
 
 SALTS = 16
@@ -97,21 +98,31 @@ def _groups(rows: DataFrame, salts: int) -> DataFrame:
 def keep_first_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The documents that `label_copies` keeps, with all their columns.
 
-    Of rows that repeat an id and its text, one stays.
+    Digests alone say which texts may have copies.  Only those are merged, by
+    their content, and each merge carries the best row along; all other
+    documents pass as they are.  Of rows that repeat an id and its text, one
+    stays.  Very long texts are compared whole, like any other.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    winners = _groups(rows, salts).select("digest", "check", "keep_id")
-    text = F.coalesce(F.col("row.text"), F.lit(""))
-    content = F.regexp_replace(text, f"{WHITE_SPACE}+", "")
-    held = docs.select(F.struct("*").alias("row")).select(
-        "row",
-        F.sha2(content, 256).alias("digest"),
-        F.xxhash64(content).alias("check"),
-        F.col("row.doc_id").cast("long").alias("keep_id"),
+    content = F.regexp_replace(F.coalesce(F.col("row.text"), F.lit("")), f"{WHITE_SPACE}+", "")
+    held = docs.select(F.struct("*").alias("row")).select("row", F.sha2(content, 256).alias("digest"))
+    several = held.groupBy("digest").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("digest")
+    several = store(several, "repeated-digests")
+    best = F.max_by("row", "preference").alias("row"), F.max("preference").alias("preference")
+    winners = (
+        held.join(several, "digest", "left_semi")
+        .select(
+            "row",
+            "digest",
+            content.alias("content"),
+            F.pmod(F.xxhash64("row.doc_id"), F.lit(salts)).alias("salt"),
+            _preference(F.length(F.coalesce("row.text", F.lit(""))), F.col("row.doc_id").cast("long")).alias("preference"),
+        )
+        .groupBy("digest", "salt", "content")
+        .agg(*best)
+        .groupBy("digest", "content")
+        .agg(*best)
     )
-    same = [held[name].eqNullSafe(winners[name]) for name in ("digest", "check", "keep_id")]
-    kept = held.join(winners, same[0] & same[1] & same[2], "left_semi")
-    return kept.dropDuplicates(["digest", "check", "keep_id"]).select("row.*")
+    return held.join(several, "digest", "left_anti").select("row.*").union(winners.select("row.*"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,6 +144,8 @@ def in_training_order(
 ) -> DataFrame:
     """The documents of the mix with all their columns, sorted by when training reads them.
 
+    `position`, from 0 to 1, says when that is, as files don't keep the order
+    of rows; it replaces a column of that name.
     A document that is read twice has two rows.  The one in which a source's
     target is reached is read whole if at least half of it is taken.  Rows that
     repeat an id and its text are each read as often as one of them.
@@ -157,8 +159,8 @@ def in_training_order(
     )
     share = F.least((F.col("before") + F.col("turn") * F.col("source_size")) / F.col("target"), F.lit(1.0))
     placed = placed.select("row_key", _place(share).alias("position"))
-    held = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    return held.join(placed, "row_key").orderBy("position", "row_key").select("row.*")
+    held = docs.drop("position").select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return held.join(placed, "row_key").orderBy("position", "row_key").select("row.*", "position")
 
 
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:

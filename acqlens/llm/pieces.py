@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from acqlens.llm.text import read_documents, whole_text
 MODEL_FILE = "piece_bpe_32k.model"
 
 
-def _encoder(model_path: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encoder(model_path: str, also: Sequence[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_piece_model(model_path)
         for batch in text_slices(batches):
@@ -28,24 +28,26 @@ def _encoder(model_path: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
                     batch.column("doc_id"),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
                     pa.array(model.decode(ids, counts), pa.string()),
+                    *map(batch.column, also),
                 ],
-                names=["doc_id", "ids", "decoded"],
+                names=["doc_id", "ids", "decoded", *also],
             )
 
     return encode
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, also: Sequence[str] = ()) -> DataFrame:
     """Token ids of every whole text, and the text that they decode to.
 
-    Returns doc_id, ids and decoded, one row per input row, without begin or
-    end ids.  NULL and empty texts have no ids and decode to an empty text.
+    Returns doc_id, ids, decoded and the columns named in `also`, one row per
+    input row, without begin or end ids.  NULL and empty texts have no ids and decode to an empty text.
     Each row stands for itself, so repeated rows and ids repeat in the result.
     Other columns are not read; an empty table gives an empty result.  The
     model file must be readable at the same path on every machine.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return rows.mapInArrow(_encoder(model_path), "doc_id long, ids array<int>, decoded string")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *also)
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in also)
+    return rows.mapInArrow(_encoder(model_path, also), f"doc_id long, ids array<int>, decoded string{kept}")
 
 
 def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
