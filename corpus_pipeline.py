@@ -26,7 +26,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies."""
+    """Keep one document of each group of near-copies: five-word shingles, at least 80 % in common."""
     return keep_one_of_each(docs, width=5)
 
 
@@ -36,8 +36,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text they decode to."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    """Token ids of each document, the text they decode to, and when training reads it."""
+    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), also=["position"])
 
 
 STAGES = [
