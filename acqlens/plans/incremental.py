@@ -1,5 +1,5 @@
-"""Keeping clean tables and the analysis base current as delivery days
-arrive, without re-reading earlier deliveries.
+"""Keeping clean tables current as delivery days arrive, without re-reading
+earlier deliveries.
 
 Each delivery day's lines are typed and merged into the clean tables with
 :func:`acqlens.operators.storage.merge_preferred`, which stores only the rows
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from acqlens.catalog import (CLEAN_INSTALL_COLUMNS, CLEAN_INSTALL_SCHEMA,
                              CLEAN_REVENUE_COLUMNS, CLEAN_REVENUE_SCHEMA)
-from acqlens.config import ReportConfig
-from acqlens.operators import model, storage
+from acqlens.operators import storage
 from acqlens.operators.cleaning import INSTALL_TIE_BREAKERS, REVENUE_TIE_BREAKERS
 from acqlens.operators.delivery import delivery_day
-from acqlens.sources.ingest import INSTALL_LAYOUT, REVENUE_LAYOUT, parse_lines
+from acqlens.sources.ingest import parse_lines
 
 
 def delivery_days(lines: DataFrame) -> list:
@@ -74,33 +73,3 @@ def upsert_by_day(lines: DataFrame, layout, table: str, merge, staging: str) ->
     staged = stage_by_day(lines, layout, staging)
     for day in delivery_days(lines):
         merge(table, typed_day(staged, day))
-
-
-def refresh_base(spark: SparkSession, installs_table: str, revenue_table: str,
-                 base_table: str, cfg: ReportConfig) -> DataFrame:
-    """Store the base of the maintained clean tables (an absent table is
-    empty) at the new path ``base_table``."""
-    installs, revenue = read_installs(spark, installs_table), read_revenue(spark, revenue_table)
-    base, _ = storage.materialize(model.analysis_base(installs, revenue, cfg), base_table,
-                                  "analysis_base")
-    return base
-
-
-def incremental_base(spark: SparkSession, install_lines: DataFrame,
-                     revenue_lines: DataFrame, root: str, cfg: ReportConfig) -> DataFrame:
-    """Apply every delivery day of both feeds in day order to the clean
-    tables under ``root`` and store the base after each day, beside those of
-    earlier days.  Returns the last one."""
-    installs_table, revenue_table = f"{root}/installs_clean", f"{root}/revenue_clean"
-    bases = f"{root}/analysis_base"
-    install_days, revenue_days = set(delivery_days(install_lines)), set(delivery_days(revenue_lines))
-    staged_installs = stage_by_day(install_lines, INSTALL_LAYOUT, f"{root}/_installs_by_day")
-    staged_revenue = stage_by_day(revenue_lines, REVENUE_LAYOUT, f"{root}/_revenue_by_day")
-    base = refresh_base(spark, installs_table, revenue_table, f"{bases}/before", cfg)
-    for day in sorted(install_days | revenue_days):
-        if day in install_days:
-            merge_installs(installs_table, typed_day(staged_installs, day))
-        if day in revenue_days:
-            merge_revenue(revenue_table, typed_day(staged_revenue, day))
-        base = refresh_base(spark, installs_table, revenue_table, f"{bases}/{day}", cfg)
-    return base

@@ -15,7 +15,7 @@ from acqlens.catalog import INSTALL_CSV_COLUMNS, REVENUE_CSV_COLUMNS
 from acqlens.config import DEFAULT_CONFIG, ReportConfig
 from acqlens.operators import (approx, cleaning, cohorts, delivery, economics, learning,
                                model, multi_config, quality, storage)
-from acqlens.plans import incremental, sql_reports
+from acqlens.plans import base_upkeep, incremental, sql_reports
 from acqlens.session import fresh_folder
 from acqlens.sources import csv
 from acqlens.sources.ingest import INSTALL_LAYOUT, REVENUE_LAYOUT
@@ -434,11 +434,18 @@ def revenue_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_analysis_base(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the April base current day by day from delivered lines."""
+    """The April base, kept current from what each delivery day changes."""
     root = fresh_folder(spark, "incremental")
-    return incremental.incremental_base(spark, catalog.install_files(spark, folder),
-                                        catalog.revenue_files(spark, folder), root,
-                                        DEFAULT_CONFIG)
+    base_upkeep.take_in(spark, catalog.install_files(spark, folder),
+                        catalog.revenue_files(spark, folder), root, DEFAULT_CONFIG)
+    return base_upkeep.read_base(spark, root, DEFAULT_CONFIG)
+
+
+def report_settling_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The April headline as it stood after each delivery day, to see how late
+    and repeated files move it and when it is final."""
+    return base_upkeep.settling_report(catalog.install_files(spark, folder),
+                                       catalog.revenue_files(spark, folder), DEFAULT_CONFIG)
 
 
 # -- approximate, sampled and learned ------------------------------------------------
