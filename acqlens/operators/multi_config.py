@@ -72,3 +72,25 @@ def network_reports(clean_installs: DataFrame, clean_revenue: DataFrame,
     joined = per.join(settings.select("config_id", "bid", "cashout_rate"), "config_id")
     return joined.select("config_id", "network_id",
                          *economics.segment_metrics(F.col("bid"), F.col("cashout_rate")))
+
+
+# What each breakdown of the report suite groups by, and its name.
+_SUITE = {"overall": None, "network": "network_id", "country": "geo_country_code",
+          "version": "client_version", "day": "install_event_date"}
+
+
+def report_suite(clean_installs: DataFrame, clean_revenue: DataFrame,
+                 settings: DataFrame) -> DataFrame:
+    """Overall, network, country, version and install-day economics of every
+    setting in one table.  Each base row is counted towards all five in the
+    same partial aggregate; a setting with an empty base has no rows."""
+    levels = F.array(*[
+        F.struct(F.lit(level).alias("level"),
+                 (F.col(c) if c else F.lit(None)).cast("string").alias("segment"))
+        for level, c in _SUITE.items()])
+    rows = setting_bases(clean_installs, clean_revenue, settings).select(
+        "config_id", "revenue", F.inline(levels))
+    per = economics.totals(rows, ["config_id", "level", "segment"])
+    joined = per.join(settings.select("config_id", "bid", "cashout_rate"), "config_id")
+    return joined.select("config_id", "level", "segment",
+                         *economics.segment_metrics(F.col("bid"), F.col("cashout_rate")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # keys can have more, so the list of hot keys is small at every input size.
 HOT_SHARE = 0.001
 
-_SALT, _SALTS = "_salt", "_salts"
+SALT, _SALTS = "_salt", "_salts"
 
 
 def hot_keys(many: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
@@ -35,26 +35,34 @@ def hot_keys(many: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
             .where(F.col(_SALTS) > 1))
 
 
-def many_to_one_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner",
-                     salt_columns: Sequence[str] | None = None,
-                     share: float = HOT_SHARE) -> DataFrame:
-    """``many.join(one, key, how)`` for ``how`` in inner or left, with the
-    rows of hot keys spread over several tasks.
+def salted_sides(many: DataFrame, one: DataFrame, key: str,
+                 salt_columns: Sequence[str] | None = None,
+                 share: float = HOT_SHARE) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column ``_salt``, to be joined on ``key`` and that.
 
     ``salt_columns`` (default: every column of ``many``) choose a row's salt
     through a hash, so the salt is the same when a task is rerun.  NULL keys
     match nothing; their rows are spread as well."""
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
     columns = list(salt_columns or many.columns)
     hot = F.broadcast(hot_keys(many, key, share))
     salts = F.when(F.col(key).isNull(), F.lit(round(1 / share))) \
         .otherwise(F.coalesce(F.col(_SALTS), F.lit(1)))
     salted_many = (many.join(hot, key, "left")
-                   .withColumn(_SALT, F.pmod(F.xxhash64(*columns), salts).cast("int"))
+                   .withColumn(SALT, F.pmod(F.xxhash64(*columns), salts).cast("int"))
                    .drop(_SALTS))
     copies = F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)
     salted_one = (one.join(hot, key, "left")
-                  .withColumn(_SALT, F.explode(copies))
+                  .withColumn(SALT, F.explode(copies))
                   .drop(_SALTS))
-    return salted_many.join(salted_one, [key, _SALT], how).drop(_SALT)
+    return salted_many, salted_one
+
+
+def many_to_one_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner",
+                     salt_columns: Sequence[str] | None = None,
+                     share: float = HOT_SHARE) -> DataFrame:
+    """``many.join(one, key, how)`` for ``how`` in inner or left, with the
+    rows of hot keys spread over several tasks (see :func:`salted_sides`)."""
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    salted_many, salted_one = salted_sides(many, one, key, salt_columns, share)
+    return salted_many.join(salted_one, [key, SALT], how).drop(SALT)

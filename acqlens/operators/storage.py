@@ -5,10 +5,16 @@ Tables are Parquet folders under a path the caller names, normally inside the
 shared folder of :mod:`acqlens.session`.  Nothing stored is ever deleted: a
 whole table goes to a new path, and writing to one that holds data fails; keyed
 upserts only add files, and readers pick the row to use per key.
+
+A table that reruns should replace has a name in the catalog (:func:`publish`).
+The name moves on to the new rows once they are stored, in one step.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from datetime import date
 from typing import Sequence
 
@@ -18,6 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from acqlens.operators.cleaning import keep_preferred
+from acqlens.operators.skew import SALT, salted_sides
+from acqlens.session import fresh_folder
+
+log = logging.getLogger(__name__)
 
 VERSION = "_version"
 
@@ -30,7 +40,47 @@ def materialize(df: DataFrame, path: str, name: str = "rows") -> tuple[DataFrame
     return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
 
-def store_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+def show_as(spark: SparkSession, name: str, source: str) -> DataFrame:
+    """Let the catalog name ``name`` stand for ``source``, a table or stored
+    files, whatever it stood for before; return it."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM {source}")
+    return spark.table(f"`{name}`")
+
+
+def publish(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Store ``df`` and show it as table ``name``, in place of earlier rows;
+    return the table and its row count, which is also logged.
+
+    If the write fails, the name keeps its earlier rows.  Who reads those
+    meanwhile goes on reading them, as their files stay."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    _, rows = materialize(df, path, name)
+    log.info("%s: %d rows", name, rows)
+    return show_as(spark, name, f"parquet.`{path}`"), rows
+
+
+def publish_join_layout(many: DataFrame, one: DataFrame, key: str, names: tuple[str, str],
+                        buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Store both sides of a repeated join and show them as tables ``names``.
+
+    They are bucketed and sorted by ``key`` and ``join_salt`` and join on both
+    without an exchange.  Rows of ``many`` whose key holds more than its share
+    are spread over several salts, so that no bucket gets them all; the few
+    rows of ``one`` that they join are there once per salt.  ``many`` has just
+    its own rows, and ``one`` has where ``join_salt`` is 0."""
+    spark = many.sparkSession
+    shown = []
+    for name, side in zip(names, salted_sides(many, one, key), strict=True):
+        table = f"{name}_{uuid.uuid4().hex[:12]}"
+        store_bucketed(side.withColumnRenamed(SALT, "join_salt"), table, fresh_folder(spark, name),
+                       [key, "join_salt"], buckets)
+        shown.append(table)
+    return tuple(show_as(spark, name, table) for name, table in zip(names, shown, strict=True))
+
+
+def store_bucketed(df: DataFrame, table: str, path: str, key: str | list[str],
+                   buckets: int) -> DataFrame:
     """Store ``df`` as a new table bucketed and sorted by ``key``.  Two tables
     bucketed alike on the join key join without an exchange."""
     (df.write.bucketBy(buckets, key).sortBy(key)

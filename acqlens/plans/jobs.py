@@ -14,7 +14,7 @@ from acqlens import catalog
 from acqlens.catalog import INSTALL_CSV_COLUMNS, REVENUE_CSV_COLUMNS
 from acqlens.config import DEFAULT_CONFIG, ReportConfig
 from acqlens.operators import (approx, cleaning, cohorts, delivery, economics, learning,
-                               model, multi_config, quality, storage)
+                               model, multi_config, quality, reconciliation, storage, traffic)
 from acqlens.plans import base_upkeep, incremental, sql_reports
 from acqlens.session import fresh_folder
 from acqlens.sources import csv
@@ -168,6 +168,42 @@ def weekly_network_profit(spark: SparkSession, folder: str) -> DataFrame:
     return economics.weekly_segment_profit(base_for(spark, folder, cfg), cfg)
 
 
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw revenue row and dollar by the reason it is left out of the
+    April gross revenue, or as reported."""
+    return reconciliation.revenue_reconciliation(
+        catalog.installs_raw(spark, folder), catalog.revenue_raw(spark, folder), DEFAULT_CONFIG)
+
+
+def network_profit_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks that surely lose or earn money, against those where the April
+    result may be chance."""
+    return traffic.network_profit_confidence(base_for(spark, folder), DEFAULT_CONFIG)
+
+
+def version_mix_adjusted_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per app version against what its networks and countries would
+    normally earn, to tell tracking faults from poor traffic."""
+    return traffic.version_mix_adjusted_revenue(base_for(spark, folder))
+
+
+def install_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Installs, pay rate and ARPI per network and install hour, to spot
+    bot-like traffic."""
+    return traffic.install_hour_profile(base_for(spark, folder), catalog.installs_raw(spark, folder))
+
+
+def loss_making_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The broadest loss-making mixes of network, country and version."""
+    return traffic.loss_making_segments(base_for(spark, folder), DEFAULT_CONFIG)
+
+
+def contested_install_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each network's profit rests on installs that others claim."""
+    return traffic.contested_install_credit(
+        base_for(spark, folder), catalog.installs_raw(spark, folder), DEFAULT_CONFIG)
+
+
 # -- quality checks ----------------------------------------------------------
 
 def dq_distinct_apps(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,6 +352,12 @@ def multi_config_network_economics(spark: SparkSession, folder: str) -> DataFram
                                         catalog.report_configs(spark, folder))
 
 
+def configured_report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """All economics reports for every stored report setting."""
+    installs, revenue = _clean(spark, folder)
+    return multi_config.report_suite(installs, revenue, catalog.report_configs(spark, folder))
+
+
 def stored_config(spark: SparkSession, folder: str, config_id: int) -> ReportConfig:
     """One stored report setting as a ReportConfig (one small row)."""
     row = (catalog.report_configs(spark, folder)
@@ -362,30 +404,23 @@ def normalize_event_dates(spark: SparkSession, folder: str) -> DataFrame:
 # -- stored tables ---------------------------------------------------------------
 
 def build_analysis_base(spark: SparkSession, folder: str) -> DataFrame:
-    """Store clean installs, clean revenue and the analysis base under a
-    fresh folder and return the stored base (its row count is observed on
-    the write)."""
-    out = fresh_folder(spark, "model")
-    base, _ = stored_model(spark, folder, out, DEFAULT_CONFIG)
-    return base
-
-
-def stored_model(spark: SparkSession, folder: str, out: str,
-                 cfg: ReportConfig) -> tuple[DataFrame, int]:
-    """Write clean tables and the base under ``out``; (stored base, rows)."""
+    """Store the tables ``clean_installs``, ``clean_revenue`` and
+    ``analysis_base`` anew, log their row counts and return the base."""
     installs, revenue = _clean(spark, folder)
-    clean_installs, _ = storage.materialize(installs, f"{out}/installs_clean")
-    clean_revenue, _ = storage.materialize(revenue, f"{out}/revenue_clean")
-    return storage.materialize(model.analysis_base(clean_installs, clean_revenue, cfg),
-                               f"{out}/analysis_base", "analysis_base")
+    clean_installs, _ = storage.publish(installs, "clean_installs")
+    clean_revenue, _ = storage.publish(revenue, "clean_revenue")
+    base, _ = storage.publish(model.analysis_base(clean_installs, clean_revenue, DEFAULT_CONFIG),
+                              "analysis_base")
+    return base
 
 
 def partitioned_clean_installs(spark: SparkSession, folder: str) -> DataFrame:
-    """Store clean installs by install day, then read April back by its
-    partitions alone."""
+    """Store clean installs by install day as ``installs_by_day``, in place of
+    earlier ones, then read April back by its partitions alone."""
     path = fresh_folder(spark, "installs-by-day")
     installs = dedupe_installs(spark, folder)
     storage.store_by_day(installs, path, "install_event_date")
+    storage.show_as(spark, "installs_by_day", f"parquet.`{path}`")
     return storage.read_days(spark, path, "install_event_date", installs.schema,
                              DEFAULT_CONFIG.window_start, DEFAULT_CONFIG.window_end)
 
@@ -394,16 +429,15 @@ ROWS_PER_BUCKET = 5_000_000
 
 
 def join_key_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Store both raw tables bucketed and sorted by install id, in as many
-    buckets as the revenue rows need; return the stored revenue table."""
-    root = fresh_folder(spark, "join-layout")
-    suffix = root.rsplit("-", 1)[-1]
+    """Store both raw tables for joins on the install id, as
+    ``revenue_by_install`` and ``installs_by_install`` in place of earlier ones,
+    in as many buckets as the revenue rows need; return the stored revenue."""
     revenue = catalog.revenue_raw(spark, folder)
     buckets = 8 + revenue.count() // ROWS_PER_BUCKET
-    storage.store_bucketed(catalog.installs_raw(spark, folder), f"installs_by_install_{suffix}",
-                           f"{root}/installs", "user_install_id", buckets)
-    return storage.store_bucketed(revenue, f"revenue_by_install_{suffix}", f"{root}/revenue",
-                                  "user_install_id", buckets)
+    stored, _ = storage.publish_join_layout(
+        revenue, catalog.installs_raw(spark, folder), "user_install_id",
+        ("revenue_by_install", "installs_by_install"), buckets)
+    return stored.select(*revenue.columns)
 
 
 def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,20 +451,20 @@ def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def install_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge delivered install lines into clean installs one delivery day at
-    a time; return the maintained table."""
+    a time; return the maintained table, shown as ``merged_installs``."""
     table = fresh_folder(spark, "installs-merged")
     incremental.upsert_by_day(catalog.install_files(spark, folder), INSTALL_LAYOUT,
                               table, incremental.merge_installs, f"{table}-by-day")
-    return incremental.read_installs(spark, table)
+    return storage.publish(incremental.read_installs(spark, table), "merged_installs")[0]
 
 
 def revenue_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge delivered revenue lines into clean revenue one delivery day at
-    a time; return the maintained table."""
+    a time; return the maintained table, shown as ``merged_revenue``."""
     table = fresh_folder(spark, "revenue-merged")
     incremental.upsert_by_day(catalog.revenue_files(spark, folder), REVENUE_LAYOUT,
                               table, incremental.merge_revenue, f"{table}-by-day")
-    return incremental.read_revenue(spark, table)
+    return storage.publish(incremental.read_revenue(spark, table), "merged_revenue")[0]
 
 
 def incremental_analysis_base(spark: SparkSession, folder: str) -> DataFrame:

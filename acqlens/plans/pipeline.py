@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from acqlens.config import ReportConfig
 from acqlens.operators import cleaning, economics, model, quality, storage
-from acqlens.plans import loads
+from acqlens.sources import ingest
+from acqlens.sources.ingest import INSTALL_LAYOUT, REVENUE_LAYOUT
 
 SUMMARY_COLUMNS = ["level", "segment", *economics.SEGMENT_COLUMNS]
 
@@ -47,8 +48,10 @@ def run(spark: SparkSession, install_folder: str, revenue_folder: str, out_root:
     """Load, check, clean, model and report.  Returns the stored tables and
     reports by name; ``summary`` is the one-table view of the printed
     summary."""
-    installs = loads.ingest_installs(spark, install_folder, f"{out_root}/installs_raw")
-    revenue = loads.ingest_revenue(spark, revenue_folder, f"{out_root}/revenue_raw")
+    installs, _ = storage.materialize(ingest.ingest(spark, install_folder, INSTALL_LAYOUT),
+                                      f"{out_root}/installs_raw")
+    revenue, _ = storage.materialize(ingest.ingest(spark, revenue_folder, REVENUE_LAYOUT),
+                                     f"{out_root}/revenue_raw")
     audit, _ = storage.materialize(quality.quality_audit(installs, revenue, cfg),
                                    f"{out_root}/quality_audit")
     clean_installs, _ = storage.materialize(cleaning.dedupe_installs(installs),

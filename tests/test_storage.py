@@ -99,6 +99,47 @@ def test_bucketed_tables_join_without_exchange(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_a_rerun_replaces_a_table_and_a_failure_does_not(spark):
+    first = spark.createDataFrame(_rows(), SCHEMA)
+    table, rows = storage.publish(first, "publish_test")
+    assert rows == len(_rows())
+    other = spark.createDataFrame([("a", 1.5)], "k string, other double")
+    storage.publish(other, "publish_test")
+    assert_same_rows(spark_rows(spark.table("publish_test")), [("a", 1.5)])
+    assert_same_rows(spark_rows(table), _rows())  # an open reader keeps its rows
+    with pytest.raises(Exception, match="lost"):
+        storage.publish(other.select(F.raise_error(F.lit("lost")).alias("k")), "publish_test")
+    assert_same_rows(spark_rows(spark.table("publish_test")), [("a", 1.5)])
+
+
+def test_base_reports_its_row_count(spark, data_root, caplog):
+    with caplog.at_level("INFO", logger="acqlens"):
+        base = jobs.build_analysis_base(spark, f"{data_root}/odd")
+    assert f"analysis_base: {base.count()} rows" in caplog.messages
+    jobs.build_analysis_base(spark, f"{data_root}/sf0.001")
+    expected = jobs.analysis_base(spark, f"{data_root}/sf0.001")
+    assert_same_rows(spark_rows(spark.table("analysis_base")), spark_rows(expected))
+
+
+def test_join_layout_spreads_a_hot_key_and_joins_in_place(spark):
+    many = spark.range(20_000).selectExpr(
+        "if(id % 2 = 0, 'hot', if(id % 10 = 1, null, concat('k', id % 500))) k", "id v")
+    one = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("k3", 5), ("none", 6)],
+                                "k string, w bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left, right = storage.publish_join_layout(many, one, "k", ("layout_many", "layout_one"), 8)
+        joined = left.join(right, ["k", "join_salt"])
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(spark_rows(joined.select("k", "v", "w")), spark_rows(many.join(one, "k")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert_same_rows(spark_rows(left.select("k", "v")), spark_rows(many))
+    assert_same_rows(spark_rows(right.where("join_salt = 0").select("k", "w")), spark_rows(one))
+    buckets = left.groupBy(F.pmod(F.hash("k", "join_salt"), F.lit(8))).count().collect()
+    assert max(b["count"] for b in buckets) < 2 * 20_000 / 8
+
+
 KEYED = StructType([StructField("k", StringType()), StructField("v", LongType())])
 
 
