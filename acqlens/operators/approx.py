@@ -7,6 +7,8 @@ aggregates, merged after the shuffle, so no group is ever collected whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
@@ -19,6 +21,8 @@ from acqlens.functions import money as M
 DISTINCT_RSD = 0.005
 # Rank accuracy of the quantile sketch: rank error at most 1/accuracy of N.
 QUANTILE_ACCURACY = 10_000
+# Ids that a summary of frequent items tells apart.
+ITEMS_TRACKED = 10_000
 
 
 def approx_surplus_rows(df: DataFrame, key: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -54,18 +58,22 @@ def revenue_quantiles(base: DataFrame, dim: str = "network_id",
                         for i, name in enumerate(["p50", "p90", "p99"])])
 
 
-def heavy_hitters(revenue: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Install ids owning at least ``min_share`` of all revenue rows (test
-    devices, whales).  Counts are combined map-side before the shuffle, so a
-    hot id travels as one partial count per task, and the total row count is
-    a one-row aggregate joined back by broadcast."""
-    total = revenue.agg(F.count(F.lit(1)).alias("_total"))
-    per_id = (revenue.where(F.col("user_install_id").isNotNull())
-              .groupBy("user_install_id").agg(F.count(F.lit(1)).alias("_rows")))
-    shares = per_id.join(F.broadcast(total), how="inner", on=F.lit(True)) \
-        .select("user_install_id",
-                (F.col("_rows") / F.col("_total")).cast(DoubleType()).alias("est_share"))
-    return shares.where(F.col("est_share") >= F.lit(min_share))
+def heavy_hitters(revenue: DataFrame, min_share: float = 0.01,
+                  tracked: int = ITEMS_TRACKED) -> DataFrame:
+    """Install ids owning about ``min_share`` of all revenue rows or more (test
+    devices, whales), with their estimated share.
+
+    One pass: each task keeps a summary of ``tracked`` ids, and only summaries
+    are exchanged.  Counts are off by at most about 4 / ``tracked`` of all rows,
+    so every id with the full share is returned and none with half of it."""
+    most = math.ceil(2 / min_share)
+    found = revenue.agg(
+        F.expr(f"approx_top_k(user_install_id, {most}, {tracked})").alias("_top"),
+        F.count(F.lit(1)).alias("_total")).select("_total", F.inline("_top"))
+    share = (F.col("count") / F.col("_total")).cast(DoubleType())
+    return (found.where(F.col("item").isNotNull())
+            .select(F.col("item").alias("user_install_id"), share.alias("est_share"))
+            .where(F.col("est_share") >= F.lit(0.75 * min_share)))
 
 
 def sampled_headline(base: DataFrame, cfg: ReportConfig, fraction: float = 0.2,

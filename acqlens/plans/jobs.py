@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from acqlens import catalog
 from acqlens.catalog import INSTALL_CSV_COLUMNS, REVENUE_CSV_COLUMNS
 from acqlens.config import DEFAULT_CONFIG, ReportConfig
-from acqlens.operators import (approx, cleaning, cohorts, delivery, economics, learning,
-                               model, multi_config, quality, reconciliation, storage, traffic)
+from acqlens.operators import (approx, cleaning, cohorts, delivery, economics, late_revenue,
+                               learning, model, multi_config, payments, quality,
+                               reconciliation, storage, traffic)
 from acqlens.plans import base_upkeep, incremental, sql_reports
 from acqlens.session import fresh_folder
 from acqlens.sources import csv
-from acqlens.sources.ingest import INSTALL_LAYOUT, REVENUE_LAYOUT
+from acqlens.sources.ingest import INSTALL_LAYOUT, REVENUE_LAYOUT, parse_lines
 
 
 def _clean(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -395,6 +396,14 @@ def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return installs.unionByName(revenue)
 
 
+def late_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """What each April day's revenue will come to once late files are in, as
+    estimated at the month's end, beside what it did come to."""
+    typed = parse_lines(catalog.revenue_files(spark, folder), REVENUE_LAYOUT)
+    return late_revenue.late_revenue_estimate(typed, DEFAULT_CONFIG.window_start,
+                                              DEFAULT_CONFIG.window_end)
+
+
 def normalize_event_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Typed event day and time of every delivered revenue line."""
     return delivery.normalize_dates(catalog.revenue_files(spark, folder), "event_date",
@@ -505,6 +514,14 @@ def heavy_hitter_installs(spark: SparkSession, folder: str) -> DataFrame:
     return approx.heavy_hitters(catalog.revenue_raw(spark, folder), 0.01)
 
 
+def daily_payment_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Store small payment summaries per app, network and day as
+    ``payment_days``, and answer the date ranges of all report settings from
+    them."""
+    stored, _ = storage.publish(payments.daily_payment_summaries(*_clean(spark, folder)), "payment_days")
+    return payments.payments_in_ranges(stored, catalog.report_configs(spark, folder))
+
+
 def sampled_headline_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """April headline revenue and profit estimated from a 20% install sample."""
     return approx.sampled_headline(base_for(spark, folder), DEFAULT_CONFIG)
