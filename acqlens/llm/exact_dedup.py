@@ -99,30 +99,33 @@ def keep_first_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The documents that `label_copies` keeps, with all their columns.
 
     Digests alone say which texts may have copies.  Only those are merged, by
-    their content, and each merge carries the best row along; all other
-    documents pass as they are.  Of rows that repeat an id and its text, one
-    stays.  Very long texts are compared whole, like any other.
+    their content, first within salts and then across them, and each merge
+    carries the best row along; all other documents pass as they are.  Of rows
+    that repeat an id and its text, one stays.  Very long texts are compared
+    whole, like any other.
     """
     content = F.regexp_replace(F.coalesce(F.col("row.text"), F.lit("")), f"{WHITE_SPACE}+", "")
-    held = docs.select(F.struct("*").alias("row")).select("row", F.sha2(content, 256).alias("digest"))
+    # Keys that can't be NULL and one kind of join for both sides let Spark
+    # exchange the texts once, and at every size in the same way.
+    digest = F.coalesce(F.sha2(content, 256), F.lit(""))
+    salt = F.coalesce(F.pmod(F.xxhash64("row.doc_id"), F.lit(salts)).cast("int"), F.lit(0))
+    held = docs.select(F.struct("*").alias("row")).select("row", digest.alias("digest"), salt.alias("salt"))
     several = held.groupBy("digest").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("digest")
-    several = store(several, "repeated-digests")
+    several = store(several, "repeated-digests").select(
+        F.coalesce("digest", F.lit("")).alias("digest"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
+    )
+    several = several.hint("merge")
     best = F.max_by("row", "preference").alias("row"), F.max("preference").alias("preference")
+    preference = _preference(F.length(F.coalesce("row.text", F.lit(""))), F.col("row.doc_id").cast("long"))
     winners = (
-        held.join(several, "digest", "left_semi")
-        .select(
-            "row",
-            "digest",
-            content.alias("content"),
-            F.pmod(F.xxhash64("row.doc_id"), F.lit(salts)).alias("salt"),
-            _preference(F.length(F.coalesce("row.text", F.lit(""))), F.col("row.doc_id").cast("long")).alias("preference"),
-        )
+        held.join(several, ["digest", "salt"], "left_semi")
+        .select("row", "digest", "salt", content.alias("content"), preference.alias("preference"))
         .groupBy("digest", "salt", "content")
         .agg(*best)
         .groupBy("digest", "content")
         .agg(*best)
     )
-    return held.join(several, "digest", "left_anti").select("row.*").union(winners.select("row.*"))
+    return held.join(several, ["digest", "salt"], "left_anti").select("row.*").union(winners.select("row.*"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
