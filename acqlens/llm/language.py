@@ -173,16 +173,20 @@ def learn_languages(labelled: DataFrame, characters: int = SAMPLE_CHARACTERS, sh
     """Learn from a bounded sample of documents with a language.
 
     About `characters` characters of each language are brought to the driver,
-    at most `share` from the start of any document, however short it is.  Which
-    documents take part depends on a hash of their ids, so reruns agree.
+    at most `share` from any document, however short it is.  Which documents
+    take part, and from which place in them, depends on hashes of their ids, so
+    reruns agree.  Sizes, one row per language, go to every task, so that no text
+    is exchanged.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     sizes = usable.groupBy("lang").agg(F.sum(F.least(F.length("text"), F.lit(share))).alias("available"))
     spot = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1_000_000)) / F.lit(1_000_000.0)
+    starts = F.greatest(F.length("text") - share, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64(F.lit(11), "doc_id"), starts) + 1).cast("int")
     sample = (
-        usable.join(sizes, "lang")
+        usable.join(F.broadcast(sizes), "lang")
         .where(spot < F.lit(1.5 * characters) / F.col("available"))
-        .select("lang", F.substring("text", 1, share).alias("text"), spot.alias("spot"), "doc_id")
+        .select("lang", F.substring("text", start, F.lit(share)).alias("text"), spot.alias("spot"), "doc_id")
         .collect()
     )
     texts: dict[str, list[str]] = {}

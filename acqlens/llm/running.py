@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from acqlens.operators.skew import many_to_one_join
+
 ROWS_PER_RUN = 2_000
 
 
@@ -29,9 +31,10 @@ def add_running_total(
     A unit is cut into runs of about `rows_per_run` neighbouring spots.  Only
     the runs' sums are totalled in order; rows are then totalled inside their
     run, so a unit that holds a third of the table is still spread evenly.
+    Rows of such a unit also meet its other columns in several tasks.
     """
     pieces = F.ceil(F.col("unit_rows") / F.lit(rows_per_run))
-    placed = rows.join(units, "unit").withColumn(
+    placed = many_to_one_join(rows, units, "unit", salt_columns=["spot"]).withColumn(
         "run", F.floor(F.col("spot") / F.lit(float(2**63)) * pieces)
     )
     earlier = Window.partitionBy("unit").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)

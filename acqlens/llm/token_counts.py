@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
+from unicodedata import ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,19 @@ def _tokenizer(path: str) -> Tokenizer:
 def _is_stable(text: str, at: int) -> bool:
     """Whether a token starts here in every encoding that contains these three characters.
 
-    The vocabulary's split pattern never joins a character to a space after it,
-    and always joins a single space to what follows.
+    The vocabulary's split pattern never joins a character to a space or line
+    break after it, and always joins a single space to what follows.  It also
+    parts letters from digits, and both from punctuation after them, which gives
+    texts without spaces their cuts.  Letters are those of an old version of
+    Unicode, on which all later ones agree.
     """
-    return text[at] == " " and not text[at - 1].isspace() and not text[at + 1].isspace()
+    before, here = text[at - 1], text[at]
+    if here == " ":
+        return not before.isspace() and not text[at + 1].isspace()
+    if here == "\n":
+        return not before.isspace()
+    left, right = ucd_3_2_0.category(before)[0], ucd_3_2_0.category(here)[0]
+    return left in "LN" and right in "LNP" and left != right
 
 
 def count_in_chunks(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
