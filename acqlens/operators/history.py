@@ -103,6 +103,32 @@ def base_from_changes(changes: DataFrame, cfg: ReportConfig) -> DataFrame:
             .select("user_install_id", "copy.*", "revenue").select(*BASE_COLUMNS))
 
 
+def network_changes(earlier: DataFrame, changes: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """What ``changes`` add to and take from each network's totals.
+
+    ``earlier`` has all earlier changes of the same installs.  An install gives
+    back what it counted for before and adds what it counts for now, which may
+    be to another network or to none."""
+    known = F.col("known")
+    rows = earlier.withColumn("known", F.lit(True)).unionByName(changes.withColumn("known", F.lit(False)))
+    state = rows.groupBy("user_install_id").agg(
+        F.min(F.when(known, F.col("copy"))).alias("before"), F.min("copy").alias("now"),
+        F.coalesce(F.sum(F.when(known, F.col("amount"))), F.lit(0)).cast(REVENUE_OUT).alias("before_revenue"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(REVENUE_OUT).alias("now_revenue"))
+
+    def counted(state: str, sign: int) -> Column:
+        revenue = F.col(f"{state}_revenue")
+        return F.when(_in_cohort(state, cfg), F.struct(
+            F.col(f"{state}.network_id").alias("network_id"), F.lit(sign).cast(LongType()).alias("installs"),
+            F.when(revenue > 0, F.lit(sign)).otherwise(F.lit(0)).cast(LongType()).alias("paying_installs"),
+            (revenue if sign > 0 else -revenue).alias("revenue")))
+
+    moves = F.array_compact(F.array(counted("before", -1), counted("now", 1)))
+    return state.select(F.inline(moves)).groupBy("network_id").agg(
+        F.sum("installs").alias("installs"), F.sum("paying_installs").alias("paying_installs"),
+        F.sum("revenue").cast(REVENUE_OUT).alias("revenue"))
+
+
 def settling_history(changes: DataFrame, days: DataFrame, cfg: ReportConfig) -> DataFrame:
     """The headline after each of ``days`` (``delivery_day``), from one pass.
 

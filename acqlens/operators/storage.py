@@ -152,7 +152,7 @@ def read_preferred(spark: SparkSession, path: str, key: str, prefer_present: str
                    tie_breakers: Sequence[str], schema: StructType) -> DataFrame:
     """The preferred row per key of all updates at ``path``; none when
     nothing was stored yet."""
-    stored = _stored_or_empty(spark, path, schema)
+    stored = stored_or_empty(spark, path, schema)
     return keep_preferred(stored, key, prefer_present, tie_breakers, schema.names)
 
 
@@ -164,7 +164,7 @@ def replace_by_key(updates: DataFrame, path: str) -> None:
     loses nothing; writing the same rows again changes nothing.  One writer
     at a time may update a table.  To shed old versions, store what
     :func:`read_latest` returns under a new path."""
-    versions = _stored_or_empty(updates.sparkSession, path,
+    versions = stored_or_empty(updates.sparkSession, path,
                                 StructType([StructField(VERSION, LongType())]))
     last = versions.agg(F.max(VERSION)).first()[0] or 0
     (updates.withColumn(VERSION, F.lit(last + 1))
@@ -177,12 +177,13 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
     rows when nothing was stored yet."""
     versioned = StructType([*schema.fields, StructField(VERSION, LongType())])
     newest = Window.partitionBy(*keys).orderBy(F.col(VERSION).desc())
-    return (_stored_or_empty(spark, path, versioned)
+    return (stored_or_empty(spark, path, versioned)
             .withColumn("_rank", F.row_number().over(newest))
             .where(F.col("_rank") == 1).select(*schema.names))
 
 
-def _stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, or no rows when nothing was stored yet."""
     if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
