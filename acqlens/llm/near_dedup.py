@@ -7,21 +7,25 @@ most 19 values, some chunk differs in at most one.  Leaving out each value of
 each chunk in turn gives 40 keys, and any such pair shares one of them.  Pairs
 at the similarity limit of 0.8 miss all keys with a chance of 4 in 10^8.
 
-Documents joined by keys form neighbourhoods.  There the full sets are compared
-in blocks, first all against one block of the neighbourhood, then whatever is
-still apart against the rest, so that no task holds a whole neighbourhood.
+Sharing a key is a weak hint, and in a large corpus keys chain most documents
+together.  So full sets are compared only for pairs that share a key and whose
+signatures agree in enough values.  Each document is first compared with one
+other, the most alike among the first documents of its keys.  That joins most
+copies.  Then pairs that share a key and are still apart are compared.  Pairs
+are grouped by blocks of a neighbourhood, so a text is moved once for many pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from math import comb
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acqlens.llm.batches import text_slices
@@ -33,9 +37,11 @@ from acqlens.llm.text import read_documents, whole_text
 CHUNKS = 10
 CHUNK_VALUES = 4
 SIMILAR_PERCENT = 80
-BLOCK = 200  # documents compared with as many others in one task, at most about
-BLOCK_SHINGLES = 200_000  # and the shingles that they have together
-_COLUMNS = 20_000  # shingles compared at once
+BLOCK = 500  # documents of a neighbourhood that one task compares with as many others, at most about
+BLOCK_SHINGLES = 500_000  # and the shingles that they have together
+_MISSED = 1e-8  # chance that a pair at the limit is left out for its signatures
+_NIBBLES = 16  # values in one number of a sketch, four bits of each
+_LOW_BITS = 0x1111111111111111
 
 
 @lru_cache(maxsize=1)
@@ -77,122 +83,133 @@ def _keys() -> Column:
     return F.array(*[F.xxhash64(F.lit(k), *[F.col("signature")[p] for p in at]) for k, at in enumerate(places)])
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Documents that are joined by shared keys, as node and component."""
-    keyed = sets.select("node", F.explode(_keys()).alias("key"))
-    first = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    return connected_components(keyed.join(first, "key").select("a", F.col("node").alias("b")))
+def _sketch() -> Column:
+    """Four bits of each value of a signature, packed into a few numbers."""
+    places = range(CHUNKS * CHUNK_VALUES)
+    words = [places[at : at + _NIBBLES] for at in range(0, len(places), _NIBBLES)]
+    nibble = [F.shiftleft((F.col("signature")[p].bitwiseAND(15)).cast("long"), 4 * (p % _NIBBLES)) for p in places]
+    return F.struct(
+        *[reduce(Column.bitwiseOR, [nibble[p] for p in word]).alias(f"w{k}") for k, word in enumerate(words)]
+    )
 
 
-def _blocks() -> Column:
-    """Number of blocks for a group of documents."""
-    return F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-
-
-def _similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets of one list are similar to which of the other, from exact intersections."""
-    sizes = [np.array([len(s) for s in side]) for side in (left, right)]
-    values = np.concatenate([*left, *right])
-    owner = np.repeat(np.arange(len(left) + len(right)), np.concatenate(sizes))
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    column = np.cumsum(np.r_[False, values[1:] != values[:-1]])
-    shared = np.bincount(column)[column] > 1  # a shingle of one set alone is in no intersection
-    column, owner = column[shared], owner[shared]
-    column = np.cumsum(np.r_[False, column[1:] != column[:-1]]) if len(column) else column
-    common = np.zeros((len(left), len(right)), np.float32)
-    n_columns = int(column[-1]) + 1 if len(column) else 0
-    for start in range(0, n_columns, _COLUMNS):
-        a, b = np.searchsorted(column, [start, start + _COLUMNS])
-        table = np.zeros((len(left) + len(right), min(_COLUMNS, n_columns - start)), np.float32)
-        table[owner[a:b], column[a:b] - start] = 1
-        common += table[: len(left)] @ table[len(left) :].T
-    common = common.astype(np.int64)
-    union = sizes[0][:, None] + sizes[1][None, :] - common
-    return (100 * common >= percent * union) & (common > 0)
+def _differing(a: str, b: str) -> Column:
+    """Number of values that two sketches surely differ in."""
+    counts = []
+    for k in range(-(-CHUNKS * CHUNK_VALUES // _NIBBLES)):
+        bits = F.col(f"{a}.w{k}").bitwiseXOR(F.col(f"{b}.w{k}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        counts.append(F.bit_count(bits.bitwiseAND(F.lit(_LOW_BITS))))
+    return reduce(Column.__add__, counts)
 
 
-def _comparer(percent: int, width: int):
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links between the two sides of a block pair; rows of side 2 stand on both."""
-        shingles, counts = shingle_sets(rows["text"].tolist(), _hashes(), width)
-        sets = np.split(shingles, np.cumsum(counts)[:-1])
-        left, right = (np.flatnonzero(rows["side"].isin(s)) for s in ((0, 2), (1, 2)))
-        nodes = rows["node"].to_numpy()
-        if not len(left) or not len(right):
-            return pd.DataFrame({"a": nodes[:0], "b": nodes[:0]})
-        i, j = np.nonzero(_similar([sets[x] for x in left], [sets[x] for x in right], percent))
-        a, b = _spanning(nodes[left[i]], nodes[right[j]])
-        return pd.DataFrame({"a": a, "b": b})
+def _most_differing(percent: int) -> int:
+    """How many values may differ before a pair at the limit is as good as ruled out."""
+    values, apart = CHUNKS * CHUNK_VALUES, 1 - percent / 100
+    chance, most = 0.0, values
+    while most and (chance := chance + comb(values, most) * apart**most * (1 - apart) ** (values - most)) < _MISSED:
+        most -= 1
+    return most
 
-    return compare
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and sketches of the nodes a and b allow for similar sets."""
+    least, most = F.least("a_shingles", "b_shingles"), F.greatest("a_shingles", "b_shingles")
+    return (100 * least >= percent * most) & (_differing("a_sketch", "b_sketch") <= _most_differing(percent))
 
-def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
-    """As many of the links as join the same nodes."""
-    parent: dict[int, int] = {}
 
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
+def _side(sets: DataFrame, name: str) -> DataFrame:
+    return sets.select(
+        F.col("node").alias(name), F.col("n_shingles").alias(f"{name}_shingles"), F.col("sketch").alias(f"{name}_sketch")
+    ).hint("merge")
 
-    kept = []
-    for x, y in zip(a.tolist(), b.tolist(), strict=True):
-        if (p := root(x)) != (q := root(y)):
-            parent[q] = p
-            kept.append((x, y))
-    return [x for x, _ in kept], [y for _, y in kept]
 
+def _blocks(shingles: str) -> Column:
+    """Number of blocks for a group of documents."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum(shingles) / BLOCK_SHINGLES)).cast("int")
 
-def _compared(pairs: DataFrame, percent: int, width: int) -> DataFrame:
-    return pairs.groupBy("component", "left_block", "right_block").applyInPandas(
-        _comparer(percent, width), "a long, b long"
-    )
 
+def _comparer(percent: int, width: int):
+    def compare(rows: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        """The pairs whose texts are similar; an id may have several texts."""
+        shingles, counts = shingle_sets(rows["text"].tolist(), _hashes(), width)
+        sets: dict[int, list[np.ndarray]] = {}
+        for node, own in zip(rows["node"].tolist(), np.split(shingles, np.cumsum(counts)[:-1]), strict=True):
+            sets.setdefault(node, []).append(own)
+        links = [
+            (a, b)
+            for a, b in zip(pairs["a"].tolist(), pairs["b"].tolist(), strict=True)
+            if any(_similar(one, other, percent) for one in sets[a] for other in sets[b])
+        ]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-def _first_block_links(members: DataFrame, percent: int, width: int) -> DataFrame:
-    """Compare every member of a neighbourhood with its first block."""
-    own = members.select(
-        "component", F.lit(0).alias("left_block"), F.col("block").alias("right_block"), "node", "text",
-        F.when(F.col("block") == 0, 2).otherwise(1).alias("side"),
-    )
-    copies = members.where((F.col("block") == 0) & (F.col("blocks") > 1)).select(
-        "component", F.lit(0).alias("left_block"),
-        F.explode(F.sequence(F.lit(1), (F.col("blocks") - 1).cast("int"))).alias("right_block"),
-        "node", "text", F.lit(0).alias("side"),
+    return compare
+
+
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    values = np.concatenate([one, other])
+    values.sort(kind="stable")
+    common = int(np.count_nonzero(values[1:] == values[:-1]))
+    return common > 0 and 100 * common >= percent * (len(values) - common)
+
+
+def _places(sets: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Each node's block in its neighbourhood, the documents joined by their nearest ones."""
+    homes = connected_components(nearest).join(sets.select("node", "n_shingles"), "node")
+    sizes = homes.groupBy("component").agg(_blocks("n_shingles").alias("blocks"))
+    return homes.join(sizes, "component").select(
+        "node", F.xxhash64("component", F.pmod(F.xxhash64(F.lit(2), "node"), "blocks")).alias("place")
+    ).distinct()
+
+
+def _confirmed(rows: DataFrame, pairs: DataFrame, places: DataFrame, percent: int, width: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar."""
+    groups = pairs.agg(_blocks("b_shingles")).first()[0] or 1
+    for end in ("a", "b"):
+        place = places.select(F.col("node").alias(end), F.col("place").alias(f"{end}_place"))
+        pairs = pairs.join(place.hint("merge"), end, "left")
+    spot = [F.coalesce(f"{end}_place", F.xxhash64(end)) for end in ("a", "b")]
+    placed = store(pairs.select("a", "b", F.pmod(F.xxhash64(*spot), F.lit(groups)).alias("group")), "near-placed")
+    at = F.col("group").alias("at")
+    wanted = placed.select(at, F.col("a").alias("node")).union(placed.select(at, "b")).distinct()
+    texts = rows.withColumnRenamed("doc_id", "node").join(wanted.hint("merge"), "node")
+    return texts.groupBy("at").cogroup(placed.groupBy("group")).applyInPandas(
+        _comparer(percent, width), "a long, b long"
     )
-    return _compared(own.union(copies), percent, width)
 
 
-def _remaining_links(members: DataFrame, found: DataFrame, percent: int, width: int) -> DataFrame:
-    """Compare what is outside a neighbourhood's largest group with all blocks but the first."""
-    large = members.where(F.col("blocks") > 1)
-    grouped = large.join(found.withColumnRenamed("component", "part"), "node", "left").withColumn(
-        "part", F.coalesce("part", "node")
+def _similar_pairs(rows: DataFrame, sets: DataFrame, percent: int, width: int) -> DataFrame:
+    """Links that join all similar documents, each confirmed on full sets."""
+    keyed = sets.select("node", F.explode(_keys()).alias("key"))
+    alike = Window.partitionBy("key")
+    shared = keyed.withColumn("a", F.min("node").over(alike)).withColumn("last", F.max("node").over(alike))
+    shared = store(shared.where("a < last").drop("last"), "near-keys")
+    near = (
+        shared.select("a", F.col("node").alias("b")).where("a < b").distinct()
+        .join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
+        .where(_may_be_similar(percent))
     )
-    sizes = grouped.groupBy("component", "part").count()
-    largest = sizes.groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.sum(
-        F.lit(1)).alias("parts")).where("parts > 1")
-    marked = store(grouped.join(largest, "component"), "near-apart")
-    apart = marked.where((F.col("part") != F.col("largest")) & (F.col("block") > 0))
-    # Those apart get blocks of their own, so that each is full.
-    apart_blocks = apart.groupBy("component").agg(_blocks().alias("apart_blocks"))
-    spot = F.pmod(F.xxhash64(F.lit(3), "node"), F.lit(2**31))
-    left = apart.join(apart_blocks, "component").select(
-        "component",
-        F.floor(spot / F.lit(float(2**31)) * F.col("apart_blocks")).cast("int").alias("left_block"),
-        F.explode(F.sequence(F.lit(1), (F.col("blocks") - 1).cast("int"))).alias("right_block"),
-        "node", "text", F.lit(0).alias("side"),
+    nearest = near.groupBy("b").agg(
+        F.min_by("a", F.struct(_differing("a_sketch", "b_sketch"), "a")).alias("a"), F.max("b_shingles").alias("b_shingles")
     )
-    right = marked.where("block > 0").join(apart_blocks, "component").select(
-        "component",
-        F.explode(F.sequence(F.lit(0), F.col("apart_blocks") - 1)).alias("left_block"),
-        F.col("block").alias("right_block"),
-        "node", "text", F.lit(1).alias("side"),
+    nearest = store(nearest.select("a", "b", "b_shingles"), "near-pairs")
+    places = store(_places(sets, nearest), "near-places")
+    links = store(_confirmed(rows, nearest, places, percent, width), "near-links")
+    parts = connected_components(links).withColumnRenamed("component", "part")
+    inside = shared.select("key", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    mixed = inside.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    members = inside.join(mixed.select("key"), "key", "left_semi")
+    a = members.select("key", F.col("node").alias("a"), F.col("part").alias("a_part")).join(_side(sets, "a"), "a")
+    b = members.select("key", F.col("node").alias("b"), F.col("part").alias("b_part")).join(_side(sets, "b"), "b")
+    apart = (
+        a.join(b.hint("merge"), "key")
+        .where((F.col("a") < F.col("b")) & (F.col("a_part") != F.col("b_part")) & _may_be_similar(percent))
+        .select("a", "b", "b_shingles").distinct()
+        .join(nearest.select("a", "b"), ["a", "b"], "left_anti")
     )
-    return _compared(left.union(right), percent, width)
+    apart = store(apart, "near-apart")
+    return links.union(_confirmed(rows, apart, places, percent, width))
 
 
 def label_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, width: int = WIDTH) -> DataFrame:
@@ -224,20 +241,8 @@ def label_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, width: in
         )
         .where("node IS NOT NULL")
     )
-    near = _neighbourhoods(sets).join(sets.select("node", "n_shingles"), "node")
-    sizes = near.groupBy("component").agg(_blocks().alias("blocks"))
-    spot = F.pmod(F.xxhash64(F.lit(2), "node"), F.lit(2**31))
-    placed = near.join(sizes, "component").withColumn(
-        "block", F.floor(spot / F.lit(float(2**31)) * F.col("blocks")).cast("int")
-    )
-    members = store(
-        rows.withColumnRenamed("doc_id", "node").join(placed.hint("merge"), "node"),
-        "near-members",
-    )
-    links = store(_first_block_links(members, percent, width), "near-links")
-    found = connected_components(links)
-    links = links.union(_remaining_links(members, found, percent, width))
-    groups = connected_components(links)
+    sets = store(sets.withColumn("sketch", _sketch()), "near-sets")
+    groups = connected_components(_similar_pairs(rows, sets, percent, width))
     named = sets.select("digest", "node").join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("named")
     )
