@@ -12,6 +12,7 @@ from acqlens.operators import storage
 from acqlens.plans import incremental
 from acqlens.sources.csv import SOURCE_PATH_PARTS, number_lines
 from acqlens.sources.ingest import parse_lines
+from acqlens.streaming import BATCH_SIZE
 
 
 def read_install_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
@@ -90,7 +91,7 @@ def read_delivered_stream(spark: SparkSession, folder: str, columns) -> DataFram
     field as text, with the file split coordinates used to number lines."""
     pattern = f"{folder.rstrip('/')}/" + "/".join(["*"] * SOURCE_PATH_PARTS)
     return (spark.readStream.schema(text_schema(columns)).option("header", True)
-            .option("escape", '"').option("maxFilesPerTrigger", 8).csv(pattern)
+            .option("escape", '"').option("maxBytesPerTrigger", BATCH_SIZE).csv(pattern)
             .select(*columns, F.col("_metadata.file_path").alias("_path"),
                     F.col("_metadata.file_block_start").alias("_block")))
 
