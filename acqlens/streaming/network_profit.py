@@ -107,7 +107,7 @@ def run_network_profit(spark: SparkSession, install_source: str, revenue_source:
     new one, the feeds are read anew and only what is new changes the totals.
     One query at a time may update ``root``."""
     installs = read_install_stream(spark, install_source, max_files).withColumn("feed", F.lit("installs"))
-    revenue = read_revenue_stream(spark, revenue_source, max_files).withColumn("feed", F.lit("revenue"))
+    revenue = read_revenue_stream(spark, revenue_source).withColumn("feed", F.lit("revenue"))
 
     def take(batch: DataFrame, number: int) -> None:
         take_batch(batch, root, cfg, stream_id(batch.sparkSession, checkpoint), number)
