@@ -8,11 +8,12 @@ each chunk in turn gives 40 keys, and any such pair shares one of them.  Pairs
 at the similarity limit of 0.8 miss all keys with a chance of 4 in 10^8.
 
 Sharing a key is a weak hint, and in a large corpus keys chain most documents
-together.  So full sets are compared only for pairs that share a key and whose
-signatures agree in enough values.  Each document is first compared with one
-other, the most alike among the first documents of its keys.  That joins most
-copies.  Then pairs that share a key and are still apart are compared.  Pairs
-are grouped by blocks of a neighbourhood, so a text is moved once for many pairs.
+together.  So documents are first gathered in neighbourhoods: each joins the
+first document of each of its keys, and one drawn from each, if their signatures
+allow for a link.  Inside a neighbourhood all full sets are compared at once, two blocks of
+documents at a time, so pairs are never listed, however many copies there are.
+Pairs of different neighbourhoods are few.  They are listed if they share a key
+and their signatures agree in enough values, and compared one by one.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ CHUNK_VALUES = 4
 SIMILAR_PERCENT = 80
 BLOCK = 500  # documents of a neighbourhood that one task compares with as many others, at most about
 BLOCK_SHINGLES = 500_000  # and the shingles that they have together
+_COLUMNS = 4_096  # shingles whose holders are compared in one product
 _MISSED = 1e-8  # chance that a pair at the limit is left out for its signatures
 _NIBBLES = 16  # values in one number of a sketch, four bits of each
 _LOW_BITS = 0x1111111111111111
@@ -154,20 +156,99 @@ def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return common > 0 and 100 * common >= percent * (len(values) - common)
 
 
-def _places(sets: DataFrame, nearest: DataFrame) -> DataFrame:
-    """Each node's block in its neighbourhood, the documents joined by their nearest ones."""
-    homes = connected_components(nearest).join(sets.select("node", "n_shingles"), "node")
-    sizes = homes.groupBy("component").agg(_blocks("n_shingles").alias("blocks"))
-    return homes.join(sizes, "component").select(
-        "node", F.xxhash64("component", F.pmod(F.xxhash64(F.lit(2), "node"), "blocks")).alias("place")
-    ).distinct()
+def _common(shingles: np.ndarray, counts: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of `left` has in common with each of `right`."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    new = np.r_[True, shingles[1:] != shingles[:-1]]
+    alone = new & np.r_[new[1:], True]
+    column, owner = np.cumsum(new & ~alone)[~alone] - 1, owner[~alone]
+    common = np.zeros((len(left), len(right)), np.float32)
+    starts = range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS)
+    for start in starts:
+        a, b = np.searchsorted(column, [start, start + _COLUMNS])
+        holds = np.zeros((len(counts), int(column[b - 1]) + 1 - start), np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        common += holds[left] @ holds[right].T
+    return common.astype(np.int64)
+
+
+def _joining(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join all that the square matrix `linked` joins, one less than there are members."""
+    waiting = linked.any(axis=1)
+    links = []
+    for start in np.flatnonzero(waiting).tolist():
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            at = reached.pop()
+            found = np.flatnonzero(linked[at] & waiting).tolist()
+            waiting[found] = False
+            links += [(at, other) for other in found]
+            reached += found
+    return links
+
+
+def _block_linker(percent: int, width: int):
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links that join the similar texts of each two blocks; an id may have several texts."""
+        links: list[tuple[int, int]] = []
+        for (_, low, high), both in rows.groupby(["home", "low", "high"], sort=False):
+            both = both.drop_duplicates(["node", "text"])
+            if len(both) < 2:
+                continue
+            shingles, counts = shingle_sets(both["text"].tolist(), _hashes(), width)
+            block, node = both["block"].to_numpy(), both["node"].to_numpy()
+            left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+            common = _common(shingles, counts, left, right)
+            either = counts[left][:, None] + counts[right][None, :] - common
+            linked = np.zeros((len(both), len(both)), bool)
+            linked[np.ix_(left, right)] = (common > 0) & (100 * common >= percent * either)
+            linked |= linked.T | (node[:, None] == node[None, :])
+            links += [(node[a], node[b]) for a, b in _joining(linked) if node[a] != node[b]]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return link
+
+
+def _places(sets: DataFrame, shared: DataFrame, near: DataFrame) -> DataFrame:
+    """Each node's neighbourhood, and its block there.
+
+    `listed` tells whether the neighbourhood is so loose that listing the pairs
+    that share a key takes less than moving each text to all blocks.
+    """
+    homes = store(connected_components(near).withColumnRenamed("component", "home"), "near-homes")
+    sizes = homes.join(sets.select("node", "n_shingles"), "node").groupBy("home").agg(
+        F.count(F.lit(1)).alias("members"), _blocks("n_shingles").alias("blocks")
+    )
+    sharing = (
+        shared.join(homes, "node").groupBy("home", "key").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("home").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs"))
+    )
+    listed = F.col("members") * (F.col("blocks") - 1) > F.coalesce("pairs", F.lit(0))
+    sizes = sizes.join(sharing, "home", "left").select("home", "blocks", listed.alias("listed"))
+    return homes.join(sizes, "home").select(
+        "node", "home", "blocks", F.pmod(F.xxhash64(F.lit(2), "node"), "blocks").cast("int").alias("block"), "listed"
+    )
+
+
+def _linked_inside(rows: DataFrame, sets: DataFrame, places: DataFrame, percent: int, width: int) -> DataFrame:
+    """Links that join the similar documents of each neighbourhood, from comparing all its blocks."""
+    meeting = places.where("NOT listed").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = meeting.select("node", "home", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    lengths = sets.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles"))
+    groups = meeting.join(lengths, "node").agg(_blocks("n_shingles")).first()[0] or 1
+    meeting = meeting.withColumn("at", F.pmod(F.xxhash64("home", "low", "high"), F.lit(groups)))
+    texts = rows.withColumnRenamed("doc_id", "node").join(meeting.hint("merge"), "node")
+    return texts.groupBy("at").applyInPandas(_block_linker(percent, width), "a long, b long")
 
 
 def _confirmed(rows: DataFrame, pairs: DataFrame, places: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar."""
     groups = pairs.agg(_blocks("b_shingles")).first()[0] or 1
     for end in ("a", "b"):
-        place = places.select(F.col("node").alias(end), F.col("place").alias(f"{end}_place"))
+        place = places.select(F.col("node").alias(end), F.xxhash64("home", "block").alias(f"{end}_place"))
         pairs = pairs.join(place.hint("merge"), end, "left")
     spot = [F.coalesce(f"{end}_place", F.xxhash64(end)) for end in ("a", "b")]
     placed = store(pairs.select("a", "b", F.pmod(F.xxhash64(*spot), F.lit(groups)).alias("group")), "near-placed")
@@ -183,33 +264,32 @@ def _similar_pairs(rows: DataFrame, sets: DataFrame, percent: int, width: int) -
     """Links that join all similar documents, each confirmed on full sets."""
     keyed = sets.select("node", F.explode(_keys()).alias("key"))
     alike = Window.partitionBy("key")
-    shared = keyed.withColumn("a", F.min("node").over(alike)).withColumn("last", F.max("node").over(alike))
-    shared = store(shared.where("a < last").drop("last"), "near-keys")
+    shared = keyed.select(
+        "node", "key", F.min("node").over(alike).alias("first"), F.max("node").over(alike).alias("last"),
+        F.min_by("node", F.xxhash64("key", "node")).over(alike).alias("drawn"),
+    )
+    shared = store(shared.where("first < last").drop("last"), "near-keys")
     near = (
-        shared.select("a", F.col("node").alias("b")).where("a < b").distinct()
+        shared.select(F.col("node").alias("b"), F.explode(F.array("first", "drawn")).alias("a"))
+        .where("a != b").distinct()
         .join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
         .where(_may_be_similar(percent))
     )
-    nearest = near.groupBy("b").agg(
-        F.min_by("a", F.struct(_differing("a_sketch", "b_sketch"), "a")).alias("a"), F.max("b_shingles").alias("b_shingles")
-    )
-    nearest = store(nearest.select("a", "b", "b_shingles"), "near-pairs")
-    places = store(_places(sets, nearest), "near-places")
-    links = store(_confirmed(rows, nearest, places, percent, width), "near-links")
-    parts = connected_components(links).withColumnRenamed("component", "part")
-    inside = shared.select("key", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    mixed = inside.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    near = store(near.select("a", "b"), "near-pairs")
+    places = store(_places(sets, shared, near).distinct(), "near-places")
+    links = store(_linked_inside(rows, sets, places, percent, width), "near-links")
+    apart = places.where("NOT listed").select("node", "home")
+    inside = shared.select("key", "node").join(apart, "node", "left").withColumn("home", F.coalesce("home", "node"))
+    mixed = inside.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low < high")
     members = inside.join(mixed.select("key"), "key", "left_semi")
-    a = members.select("key", F.col("node").alias("a"), F.col("part").alias("a_part")).join(_side(sets, "a"), "a")
-    b = members.select("key", F.col("node").alias("b"), F.col("part").alias("b_part")).join(_side(sets, "b"), "b")
-    apart = (
+    a = members.select("key", F.col("node").alias("a"), F.col("home").alias("a_home")).join(_side(sets, "a"), "a")
+    b = members.select("key", F.col("node").alias("b"), F.col("home").alias("b_home")).join(_side(sets, "b"), "b")
+    pairs = (
         a.join(b.hint("merge"), "key")
-        .where((F.col("a") < F.col("b")) & (F.col("a_part") != F.col("b_part")) & _may_be_similar(percent))
+        .where((F.col("a") < F.col("b")) & (F.col("a_home") != F.col("b_home")) & _may_be_similar(percent))
         .select("a", "b", "b_shingles").distinct()
-        .join(nearest.select("a", "b"), ["a", "b"], "left_anti")
     )
-    apart = store(apart, "near-apart")
-    return links.union(_confirmed(rows, apart, places, percent, width))
+    return links.union(_confirmed(rows, store(pairs, "near-apart"), places, percent, width))
 
 
 def label_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, width: int = WIDTH) -> DataFrame:
