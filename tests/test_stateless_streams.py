@@ -24,3 +24,16 @@ def test_clean_events_keep_one_preferred_row_per_id(spark, tmp_path):
         got = {r.id: (r.user_install_id, r.money_value_usd) for r in revenue.read_clean_events(spark, table).collect()}
         assert got == {"e1": ("a", 9), "e2": ("b", 2), None: ("w", 5)}
         assert not (tmp_path / checkpoint / "state").exists()
+
+
+def test_counters_add_up_over_batches_and_a_new_checkpoint(spark, tmp_path):
+    source, table = str(tmp_path / "source"), str(tmp_path / "table")
+    deliver(spark, source, ("e1", None, 1, 1), ("e2", "b", -3, 0), (None, "x", 2, 1))
+    revenue.run_quality_counters(spark, source, table, str(tmp_path / "first"))
+    deliver(spark, source, ("e1", None, 4, 1), ("e3", "b", 2, 0))
+    for checkpoint in ("first", "second"):
+        revenue.run_quality_counters(spark, source, table, str(tmp_path / checkpoint))
+        got = {r.check_name: (r.n, r.usd) for r in revenue.read_quality_counters(spark, table).collect()}
+        assert got == {"missing_install_id": (2, 5), "negative_revenue": (1, -3),
+                       "zero_event_count": (2, -1), "duplicate_ids": (2, None)}
+        assert not (tmp_path / checkpoint / "state").exists()
