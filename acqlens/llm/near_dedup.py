@@ -10,10 +10,10 @@ at the similarity limit of 0.8 miss all keys with a chance of 4 in 10^8.
 Sharing a key is a weak hint, and in a large corpus keys chain most documents
 together.  So documents are first gathered in neighbourhoods: each joins the
 first document of each of its keys, and one drawn from each, if their signatures
-allow for a link.  Inside a neighbourhood all full sets are compared at once, two blocks of
-documents at a time, so pairs are never listed, however many copies there are.
-Pairs of different neighbourhoods are few.  They are listed if they share a key
-and their signatures agree in enough values, and compared one by one.
+allow for a link.  Inside a neighbourhood all full sets are compared, two blocks
+of documents at a time, without listing pairs.  Pairs of different neighbourhoods
+are few.  They are listed if they share a key and their signatures agree in
+enough values, and compared one by one.
 """
 
 from __future__ import annotations
@@ -236,7 +236,9 @@ def _places(sets: DataFrame, shared: DataFrame, near: DataFrame) -> DataFrame:
 def _linked_inside(rows: DataFrame, sets: DataFrame, places: DataFrame, percent: int, width: int) -> DataFrame:
     """Links that join the similar documents of each neighbourhood, from comparing all its blocks."""
     meeting = places.where("NOT listed").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meeting = meeting.select("node", "home", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    meeting = meeting.select(
+        "node", "home", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
     lengths = sets.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles"))
     groups = meeting.join(lengths, "node").agg(_blocks("n_shingles")).first()[0] or 1
     meeting = meeting.withColumn("at", F.pmod(F.xxhash64("home", "low", "high"), F.lit(groups)))
