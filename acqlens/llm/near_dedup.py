@@ -121,10 +121,10 @@ def _may_be_similar(percent: int) -> Column:
     return (100 * least >= percent * most) & (_differing("a_sketch", "b_sketch") <= _most_differing(percent))
 
 
-def _side(sets: DataFrame, name: str) -> DataFrame:
-    return sets.select(
-        F.col("node").alias(name), F.col("n_shingles").alias(f"{name}_shingles"), F.col("sketch").alias(f"{name}_sketch")
-    ).hint("merge")
+def _side(member: str, name: str) -> list[Column]:
+    """The parts of a member, a struct of node, size and sketch, as columns of their own."""
+    parts = {"node": name, "n_shingles": f"{name}_shingles", "sketch": f"{name}_sketch"}
+    return [F.col(f"{member}.{part}").alias(column) for part, column in parts.items()]
 
 
 def _blocks(shingles: str) -> Column:
@@ -264,28 +264,32 @@ def _confirmed(rows: DataFrame, pairs: DataFrame, places: DataFrame, percent: in
 
 def _similar_pairs(rows: DataFrame, sets: DataFrame, percent: int, width: int) -> DataFrame:
     """Links that join all similar documents, each confirmed on full sets."""
-    keyed = sets.select("node", F.explode(_keys()).alias("key"))
+    # Sizes and sketches travel with the keys, so that pairs are ruled out where they are found.
+    member = F.struct("node", "n_shingles", "sketch")
+    keyed = sets.select(member.alias("member"), F.explode(_keys()).alias("key"))
     alike = Window.partitionBy("key")
     shared = keyed.select(
-        "node", "key", F.min("node").over(alike).alias("first"), F.max("node").over(alike).alias("last"),
-        F.min_by("node", F.xxhash64("key", "node")).over(alike).alias("drawn"),
+        "member", "key", F.min("member").over(alike).alias("first"), F.max("member.node").over(alike).alias("last"),
+        F.min_by("member", F.xxhash64("key", "member.node")).over(alike).alias("drawn"),
     )
-    shared = store(shared.where("first < last").drop("last"), "near-keys")
+    shared = shared.where("first.node < last").drop("last").withColumn("node", F.col("member.node"))
+    shared = store(shared, "near-keys")
     near = (
-        shared.select(F.col("node").alias("b"), F.explode(F.array("first", "drawn")).alias("a"))
-        .where("a != b").distinct()
-        .join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
-        .where(_may_be_similar(percent))
+        shared.select("member", F.explode(F.array("first", "drawn")).alias("other"))
+        .select(*_side("other", "a"), *_side("member", "b"))
+        .where((F.col("a") != F.col("b")) & _may_be_similar(percent))
+        .select("a", "b").distinct()
     )
-    near = store(near.select("a", "b"), "near-pairs")
+    near = store(near, "near-pairs")
     places = store(_places(sets, shared, near).distinct(), "near-places")
     links = store(_linked_inside(rows, sets, places, percent, width), "near-links")
     apart = places.where("NOT listed").select("node", "home")
-    inside = shared.select("key", "node").join(apart, "node", "left").withColumn("home", F.coalesce("home", "node"))
+    inside = shared.select("key", "node", "member").join(apart, "node", "left")
+    inside = inside.withColumn("home", F.coalesce("home", "node"))
     mixed = inside.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low < high")
     members = inside.join(mixed.select("key"), "key", "left_semi")
-    a = members.select("key", F.col("node").alias("a"), F.col("home").alias("a_home")).join(_side(sets, "a"), "a")
-    b = members.select("key", F.col("node").alias("b"), F.col("home").alias("b_home")).join(_side(sets, "b"), "b")
+    a = members.select("key", F.col("home").alias("a_home"), *_side("member", "a"))
+    b = members.select("key", F.col("home").alias("b_home"), *_side("member", "b"))
     pairs = (
         a.join(b.hint("merge"), "key")
         .where((F.col("a") < F.col("b")) & (F.col("a_home") != F.col("b_home")) & _may_be_similar(percent))

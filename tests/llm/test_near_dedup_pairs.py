@@ -76,3 +76,21 @@ def test_blocks_of_any_size_find_the_same_groups(spark, monkeypatch, block):
     got = near_dedup.label_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
     assert 2 < len(set(group)) < len(texts)
+
+
+def test_look_alikes_are_ruled_out_without_a_join(spark, monkeypatch):
+    plans = []
+    plain = near_dedup.store
+
+    def noted(rows, label):
+        if label == "near-pairs":
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return plain(rows, label)
+
+    monkeypatch.setattr(near_dedup, "store", noted)
+    # Made-up texts.
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words, f"end{i}"]) for i in range(5)]
+    got = near_dedup.label_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.doc_id for r in got.where("kept").collect()] == [0]
+    assert len(plans) == 1 and "Join" not in plans[0]
