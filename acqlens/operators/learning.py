@@ -3,6 +3,9 @@
 Categorical features (country, version, network, weekday) are indexed and
 one-hot encoded with NULL as its own value; fitting and scoring run on the
 executors and fitted models are stored and loaded back for scoring.
+
+Every stage of a fit reads its rows anew.  They are stored first, so that the
+joins and sums behind them are worked out once.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from acqlens.operators import cohorts, economics
+from acqlens.operators import cohorts, economics, storage
+from acqlens.session import fresh_folder
 
 CATEGORICAL = ["geo_country_code", "client_version", "network_id", "weekday"]
 NULL_LEVEL = "<null>"
@@ -50,6 +54,10 @@ def _encoder_stages(names):
     return idx + [enc]
 
 
+def _stored(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    return storage.materialize(rows, fresh_folder(rows.sparkSession, label))
+
+
 def payer_training_rows(clean_installs: DataFrame, clean_revenue: DataFrame, app_id: int,
                         start, end) -> DataFrame:
     """Installs of ``app_id`` from ``start`` to ``end`` labelled 1 when their
@@ -73,7 +81,9 @@ def fit_payer_model(training: DataFrame, path: str) -> PipelineModel:
         VectorAssembler(inputCols=[f"_o_{c}" for c in CATEGORICAL], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                            maxIter=50)]
-    model = Pipeline(stages=stages).fit(install_features(training))
+    rows, _ = _stored(install_features(training).select("label", *[f"_f_{c}" for c in CATEGORICAL]),
+                      "payer-training")
+    model = Pipeline(stages=stages).fit(rows)
     model.write().save(path)
     return model
 

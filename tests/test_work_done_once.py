@@ -29,6 +29,15 @@ def _counted(spark, df):
     return df.mapInPandas(count, df.schema), seen
 
 
+def test_payer_fit_works_out_its_rows_once(spark, tmp_path):
+    rows = [(f"{i % 3}", f"v{i % 2}", i % 4, DAY, float(i % 2)) for i in range(40)]
+    training, seen = _counted(spark, spark.createDataFrame(
+        rows, "geo_country_code string, client_version string, network_id long, "
+              "install_event_date date, label double"))
+    learning.fit_payer_model(training, str(tmp_path / "model"))
+    assert seen.value == len(rows)
+
+
 def test_numbering_moves_no_lines(spark):
     scan = spark.createDataFrame([("a", "f/g/h/i.csv", 0, 7), ("b", "f/g/h/i.csv", 0, 8)],
                                  "id string, _path string, _block long, _seq long")
