@@ -43,12 +43,12 @@ def judged_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
     """Typed lines with ``delivery_day``, ``raw_line`` and ``bad_columns``: the
     fields that can't be parsed, and the line's key if it is missing."""
     key = LINE_KEYS[layout.name]
-    missing = F.when(clean_text(F.col(key)).isNull(), F.array(F.lit(key))).otherwise(
+    missing = F.when(F.col(key).isNull(), F.array(F.lit(key))).otherwise(
         F.array().cast("array<string>"))
-    return lines.select("source_file", "line_no", *ingest.typed_columns(layout),
-                        delivery_day(F.col("source_file")).alias("delivery_day"),
-                        ingest.raw_line(layout).alias("raw_line"),
-                        F.array_sort(F.concat(ingest.failing_columns(layout), missing)).alias("bad_columns"))
+    return ingest.checked_lines(lines, layout).select(
+        "source_file", "line_no", *layout.columns,
+        delivery_day(F.col("source_file")).alias("delivery_day"), "raw_line",
+        F.array_sort(F.concat("bad_columns", missing)).alias("bad_columns"))
 
 
 def judge_days(judged: DataFrame, table_name: str, most_bad_percent: int) -> DataFrame:

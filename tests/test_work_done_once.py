@@ -38,6 +38,27 @@ def test_payer_fit_works_out_its_rows_once(spark, tmp_path):
     assert seen.value == len(rows)
 
 
+def test_quarantine_parses_each_field_once(spark, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf(LongType())
+    def number(text):
+        parsed.add(1)
+        return int(text) if text and text.isdigit() else None
+
+    layout = dataclasses.replace(loads.INSTALL_LAYOUT, typed={**loads.INSTALL_LAYOUT.typed, "client": number})
+    monkeypatch.setattr(loads, "INSTALL_LAYOUT", layout)
+    for kind, columns, lines in (
+            ("installs", INSTALL_CSV_COLUMNS, [f"u{i},{'x' if i == 3 else 174},US,1,5,2024-04-03,N/A" for i in range(9)]),
+            ("revenue", REVENUE_CSV_COLUMNS, ["ev_1,u1,0.5,1,2024-04-03,N/A"])):
+        file = tmp_path / kind / kind / "2024-04-03" / f"{kind}-0000.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text("\n".join([",".join(columns), *lines]) + "\n")
+    got = loads.quarantine_load(spark, str(tmp_path / "installs"), str(tmp_path / "revenue"), str(tmp_path / "out"))
+    assert [(r.line_no, r.bad_columns) for r in got.collect()] == [(5, ["client"])]
+    assert parsed.value == 9
+
+
 def test_numbering_moves_no_lines(spark):
     scan = spark.createDataFrame([("a", "f/g/h/i.csv", 0, 7), ("b", "f/g/h/i.csv", 0, 8)],
                                  "id string, _path string, _block long, _seq long")
