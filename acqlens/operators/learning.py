@@ -122,7 +122,7 @@ def forecast_ltv(rows: DataFrame, train_start, train_end, target_start, target_e
     """Learn horizon revenue from early revenue and network on installs from
     ``train_start`` to ``train_end`` (whose horizon has fully passed), then
     forecast per network the horizon revenue per install of the target cohort."""
-    feats = rows.withColumn("_f_network_id", _level(F.col("network_id")))
+    feats, _ = _stored(rows.withColumn("_f_network_id", _level(F.col("network_id"))), "ltv-rows")
     stages = _encoder_stages(["network_id"]) + [
         VectorAssembler(inputCols=["early_revenue", "_o_network_id"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="horizon_revenue", regParam=0.01)]

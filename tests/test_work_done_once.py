@@ -38,6 +38,18 @@ def test_payer_fit_works_out_its_rows_once(spark, tmp_path):
     assert seen.value == len(rows)
 
 
+def test_ltv_forecast_works_out_its_rows_once(spark):
+    days = (dt.date(2024, 1, 5), dt.date(2024, 6, 5))
+    rows = [(f"u{i}", i % 4, days[i % 2], float(i), 2.0 * i) for i in range(40)]
+    installs, seen = _counted(spark, spark.createDataFrame(
+        rows, "user_install_id string, network_id long, install_event_date date, "
+              "early_revenue double, horizon_revenue double"))
+    got = learning.forecast_ltv(installs, dt.date(2024, 1, 1), dt.date(2024, 3, 31),
+                                dt.date(2024, 6, 1), dt.date(2024, 6, 30)).collect()
+    assert sum(r.installs for r in got) == 20
+    assert seen.value == len(rows)
+
+
 def test_quarantine_parses_each_field_once(spark, tmp_path, monkeypatch):
     parsed = spark.sparkContext.accumulator(0)
 
