@@ -5,16 +5,19 @@ A NULL install id counts as missing, never as an orphan.  Dollar exposures
 ignore NULL amounts, are rounded half away from zero to cents, and are NULL
 when nothing was summed.
 
-Every check is one aggregate.  ``quality_audit`` fuses them into three
-passes: one over each raw table and one left join of revenue to the
-per-install first-seen values, which serves both the orphan and the
-before-install checks.  That join compares each event with its install, so
+Every check is one aggregate.  ``quality_audit`` fuses them into few
+passes: one over each raw table, one over each table's ids alone, and one left
+join of revenue to the per-install first-seen values, which serves both the
+orphan and the before-install checks.  Ids are counted apart from the rest, as
+their tasks would otherwise hold all other figures once per id.  That join compares each event with its install, so
 it meets raw revenue rows; the rows of a hot install are spread over several
 tasks by a salted join.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType
@@ -137,14 +140,12 @@ def quality_audit(installs: DataFrame, revenue: DataFrame,
     """Every raw-data check as one row: (check_name, n, usd, detail)."""
     apps = F.array_sort(F.collect_set("client"))
     inst = installs.agg(
-        (F.count(F.lit(1)) - F.count_distinct("user_install_id")).alias("dup"),
         apps.alias("apps"),
         F.min("install_event_date").alias("lo"), F.max("install_event_date").alias("hi"))
     inst_rows = inst.select(F.inline(F.array(
         _check("dq_distinct_apps", F.size("apps"), None,
                F.array_join(F.transform("apps", lambda a: a.cast("string")), ",")),
-        _check("dq_install_date_range", None, None, _date_span(F.col("lo"), F.col("hi"))),
-        _check("dq_duplicate_installs", F.col("dup"), None, None))))
+        _check("dq_install_date_range", None, None, _date_span(F.col("lo"), F.col("hi"))))))
 
     missing = F.col("user_install_id").isNull()
     n_all, usd_all = exposure(missing)
@@ -153,14 +154,12 @@ def quality_audit(installs: DataFrame, revenue: DataFrame,
     n_neg, usd_neg = exposure(F.col("money_value_usd") < 0)
     n_zero, usd_zero = exposure(F.col("event_count") == 0)
     rev = revenue.agg(
-        (F.count(F.lit(1)) - F.count_distinct("id")).alias("dup"),
         n_all.alias("n_all"), usd_all.alias("usd_all"), n_win.alias("n_win"),
         usd_win.alias("usd_win"), n_neg.alias("n_neg"), usd_neg.alias("usd_neg"),
         n_zero.alias("n_zero"), usd_zero.alias("usd_zero"),
         F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
     rev_rows = rev.select(F.inline(F.array(
         _check("dq_revenue_date_range", None, None, _date_span(F.col("lo"), F.col("hi"))),
-        _check("dq_duplicate_revenue", F.col("dup"), None, None),
         _check("dq_missing_install_id_all", F.col("n_all"), F.col("usd_all"), None),
         _check("dq_missing_install_id_window", F.col("n_win"), F.col("usd_win"), None),
         _check("dq_negative_revenue", F.col("n_neg"), F.col("usd_neg"), None),
@@ -178,7 +177,10 @@ def quality_audit(installs: DataFrame, revenue: DataFrame,
         _check("dq_before_install_timestamp", F.col("ts_before"), None, None),
         _check("dq_before_install_date", F.col("date_before"), None, None))))
 
-    return inst_rows.unionByName(rev_rows).unionByName(link_rows)
+    surplus = [surplus_rows(df, key).select(F.inline(F.array(_check(name, F.col("n"), None, None))))
+               for name, df, key in (("dq_duplicate_installs", installs, "user_install_id"),
+                                     ("dq_duplicate_revenue", revenue, "id"))]
+    return reduce(DataFrame.unionByName, [inst_rows, rev_rows, link_rows, *surplus])
 
 
 def install_conflicts(installs: DataFrame) -> DataFrame:

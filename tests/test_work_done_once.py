@@ -78,3 +78,12 @@ def test_numbering_moves_no_lines(spark):
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "BuildRight" in plan and "BuildLeft" not in plan
     assert sorted(tuple(r) for r in numbered.collect()) == [("g/h/i.csv", 2, "a"), ("g/h/i.csv", 3, "b")]
+
+
+def test_audit_keeps_no_figures_per_id(spark):
+    audit = quality.quality_audit(spark.createDataFrame([], INSTALLS_SCHEMA), spark.createDataFrame(
+        [("e", None, Decimal(1), 1, DAY, None)], REVENUE_SCHEMA))
+    plan = audit._jdf.queryExecution().sparkPlan().toString()
+    per_id = re.findall(r"Aggregate\(keys=\[id#\d+\].*", plan)
+    assert per_id and not any("sum(" in line for line in per_id)
+    assert audit.count() == 12
