@@ -146,7 +146,7 @@ def network_clusters(base: DataFrame, cfg, k: int = 3, seed: int = 11) -> DataFr
         F.col("arpi").cast(DoubleType()).alias("arpi"),
         F.col("pay_rate").cast(DoubleType()).alias("pay_rate"),
         F.log1p(F.col("installs").cast(DoubleType())).alias("log_installs"))
-    n = feats.count()
+    feats, n = _stored(feats, "network-features")
     assembler = VectorAssembler(inputCols=["arpi", "pay_rate", "log_installs"],
                                 outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)

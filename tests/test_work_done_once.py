@@ -50,6 +50,15 @@ def test_ltv_forecast_works_out_its_rows_once(spark):
     assert seen.value == len(rows)
 
 
+def test_network_clusters_work_out_the_base_once(spark):
+    rows = [(f"u{i}", "US", "1", i % 5, DAY, Decimal(i)) for i in range(40)]
+    base, seen = _counted(spark, spark.createDataFrame(
+        rows, "user_install_id string, geo_country_code string, client_version string, "
+              "network_id long, install_event_date date, revenue decimal(38,6)"))
+    assert len(learning.network_clusters(base, DEFAULT_CONFIG).collect()) == 5
+    assert seen.value == len(rows)
+
+
 def test_quarantine_parses_each_field_once(spark, tmp_path, monkeypatch):
     parsed = spark.sparkContext.accumulator(0)
 
