@@ -23,7 +23,6 @@ from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, Stru
                                StructType)
 
 from acqlens.catalog import text_schema
-from acqlens.functions.parsing import clean_text
 from acqlens.operators import storage
 from acqlens.operators.delivery import delivery_day
 from acqlens.sources import ingest
