streaming_hourly_installs: add up batches when reading, with no state per install

Symptom: Every arriving file was a batch of its own, which rewrote streaming state per install and read all rows stored so far.
Evidence: On 406,270 installs, 1004 JVM, 131 GC and 9 Python seconds per input GB, 4.00 million rows read, 1435 MB peak per executor.
Fix: Take about 1 GB of files a batch, store each batch's counts, and let readers add up one part per batch. Tables kept so far hold running totals, so start with a new table and checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1160 -> 184 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.61 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 101 -> 120 MB; at 6 GB of input CPU 1949 -> 377 s, shuffle 3.84 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.67 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 203 -> 302 MB; with hot keys, at 1 GB of input CPU 1151 -> 187 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.61 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 86 MB.

@@ -3,6 +3,8 @@ and delivered install or revenue CSV files arriving in a watched folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -13,11 +15,15 @@ from acqlens.plans import incremental
 from acqlens.sources.csv import SOURCE_PATH_PARTS, number_lines
 from acqlens.sources.ingest import parse_lines
 from acqlens.streaming import BATCH_SIZE
+from acqlens.streaming.revenue import stream_id
 
 
-def read_install_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    return (spark.readStream.schema(INSTALLS_SCHEMA)
-            .option("maxFilesPerTrigger", max_files).parquet(source))
+def read_install_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Raw installs, about ``BATCH_SIZE`` a batch or, if given, ``max_files`` files."""
+    stream = spark.readStream.schema(INSTALLS_SCHEMA)
+    if max_files is None:
+        return stream.option("maxBytesPerTrigger", BATCH_SIZE).parquet(source)
+    return stream.option("maxFilesPerTrigger", max_files).parquet(source)
 
 
 def _run(df: DataFrame, checkpoint: str, handler, mode: str = "update") -> None:
@@ -28,14 +34,15 @@ def _run(df: DataFrame, checkpoint: str, handler, mode: str = "update") -> None:
 
 # -- installs per network and hour ---------------------------------------------------------
 
+PART = StructField("part", StringType())
 HOURLY_SCHEMA = StructType([
     StructField("network_id", LongType()), StructField("hour", TimestampNTZType()),
-    StructField("user_install_id", StringType()), StructField("rows", LongType())])
+    StructField("user_install_id", StringType()), StructField("rows", LongType()), PART])
+HOURLY_BATCHES_SCHEMA = StructType([StructField("stream", StringType()), StructField("batch", LongType()), PART])
 
 
 def hourly_install_counts(installs: DataFrame) -> DataFrame:
-    """Running rows per (network, event hour, install id).  No watermark, so
-    a late row amends its hour however late it is."""
+    """Rows per (network, event hour, install id)."""
     timed = installs.where(F.col("install_event_timestamp").isNotNull())
     return (timed.groupBy("network_id",
                           F.window("install_event_timestamp", "1 hour").start.alias("hour"),
@@ -44,17 +51,37 @@ def hourly_install_counts(installs: DataFrame) -> DataFrame:
 
 
 def run_hourly_installs(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        storage.replace_by_key(batch, table)
-    _run(hourly_install_counts(read_install_stream(spark, source)), checkpoint, upsert)
+    """Store each batch's counts under ``table``; readers add them up, so a late
+    row amends its hour however late it is, and no state per install is kept.
+
+    ``counts`` has the rows and ``batches`` says which part of them is a batch's.
+    That is written last, so of a batch that fails or is replayed one part counts."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session, part = batch.sparkSession, f"part-{uuid.uuid4().hex}"
+        (hourly_install_counts(batch).withColumn("part", F.lit(part))
+         .write.mode("append").partitionBy("part").parquet(f"{table}/counts"))
+        stored = [(stream_id(session, checkpoint), batch_id, part)]
+        storage.replace_by_key(session.createDataFrame(stored, HOURLY_BATCHES_SCHEMA).coalesce(1), f"{table}/batches")
+    _run(read_install_stream(spark, source), checkpoint, add, "append")
 
 
 def read_hourly_installs(spark: SparkSession, table: str) -> DataFrame:
     """Installs (rows, repeats included) and distinct install ids per
-    network and hour from the stored counts."""
-    t = storage.read_latest(spark, table, ["network_id", "hour", "user_install_id"],
-                            HOURLY_SCHEMA)
-    return t.groupBy("network_id", "hour").agg(
+    network and hour from the stored counts.
+
+    A new checkpoint reads the source anew, so what the latest stream counted for
+    an install and hour stands in place of what earlier ones did."""
+    batches = storage.read_latest(spark, f"{table}/batches", ["stream", "batch"], HOURLY_BATCHES_SCHEMA)
+    versions = StructType([HOURLY_BATCHES_SCHEMA["stream"], StructField(storage.VERSION, LongType())])
+    # One short row per checkpoint that the table was ever kept with.
+    streams = [r.stream for r in storage.stored_or_empty(spark, f"{table}/batches", versions)
+               .groupBy("stream").agg(F.max(storage.VERSION).alias("last")).orderBy(F.desc("last")).collect()]
+    counted = [F.sum(F.when(F.col("stream") == stream, F.col("rows"))) for stream in streams]
+    counts = (storage.stored_or_empty(spark, f"{table}/counts", HOURLY_SCHEMA)
+              .join(F.broadcast(batches), "part")
+              .groupBy("network_id", "hour", "user_install_id")
+              .agg(F.coalesce(*counted, F.lit(0)).alias("rows")))
+    return counts.groupBy("network_id", "hour").agg(
         F.sum("rows").cast(LongType()).alias("installs"),
         F.count(F.col("user_install_id")).cast(LongType()).alias("distinct_ids"))
 
@@ -66,8 +93,9 @@ def run_hourly_installs_watermarked(spark: SparkSession, source: str, sink: str,
     dropped.  Final hours are appended to a Parquet sink exactly once.
 
     A watermark needs an instant, so wall-clock times are read in the session's
-    time zone and the hours are given back as wall-clock times."""
-    installs = (read_install_stream(spark, source)
+    time zone and the hours are given back as wall-clock times.  It moves on
+    between batches only, so each file is a batch of its own."""
+    installs = (read_install_stream(spark, source, max_files=1)
                 .where(F.col("install_event_timestamp").isNotNull())
                 .withColumn("install_event_timestamp",
                             F.col("install_event_timestamp").cast("timestamp")))
