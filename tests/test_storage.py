@@ -143,6 +143,16 @@ def test_join_layout_spreads_a_hot_key_and_joins_in_place(spark):
 KEYED = StructType([StructField("k", StringType()), StructField("v", LongType())])
 
 
+def test_what_meets_only_a_table_not_yet_stored_is_not_read(spark, tmp_path):
+    rows = str(tmp_path / "rows")
+    spark.createDataFrame([("a", 1), (None, 2)], KEYED).write.parquet(rows)
+    stored = storage.stored_or_empty(spark, str(tmp_path / "table"), KEYED)
+    assert stored.schema == KEYED
+    known = stored.join(spark.read.parquet(rows), "k", "left_semi")
+    assert "Scan parquet" not in known._jdf.queryExecution().executedPlan().toString()
+    assert known.collect() == []
+
+
 def _files(path):
     return {os.path.join(folder, name) for folder, _, names in os.walk(path)
             for name in names if name.endswith(".parquet")}
